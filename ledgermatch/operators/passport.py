@@ -63,19 +63,19 @@ def fill_down(df: DataFrame, columns=("component", "role"), keys=SEC, order: str
     return out.drop(blk, *[f"_in_{c}" for c in columns])
 
 
-def filled_positions(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def filled_positions(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, sec=SEC) -> DataFrame:
     """Positions of every section with component and role filled down."""
-    return fill_down(positions(rows), block_rows=block_rows)
+    return fill_down(positions(rows, keys=sec), keys=sec, block_rows=block_rows)
 
 
-def named_positions(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def named_positions(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, sec=SEC) -> DataFrame:
     """Filled positions with a server name, each with its group_idx.
 
     group_idx is the smallest row_idx among the named positions of the same section,
     component and role (labels compared exactly; non-adjacent rows share a group).
     """
-    named = filled_positions(rows, block_rows).where(F.col("server_name") != "")
-    gkeys = [*SEC, "component", "role"]
+    named = filled_positions(rows, block_rows, sec).where(F.col("server_name") != "")
+    gkeys = [*sec, "component", "role"]
     groups = named.groupBy(*gkeys).agg(F.min("row_idx").alias("group_idx"))
     return named.join(groups, gkeys, "inner")
 
@@ -100,29 +100,33 @@ def passport_vms(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataF
     )
 
 
-def group_vms(vms: DataFrame) -> DataFrame:
+def group_vms(vms: DataFrame, sec=SEC) -> DataFrame:
     """Group VM records by section, component and role, VMs in row order, copies kept."""
-    vm = F.struct("row_idx", "row_id", *VM_FIELDS)
+    vm = F.struct("row_idx", *(["row_id"] if "row_id" in vms.columns else []), *VM_FIELDS)
     return (
-        vms.groupBy(*SEC, "component", "role")
+        vms.groupBy(*sec, "component", "role")
         .agg(F.min("group_idx").alias("group_idx"), F.array_sort(F.collect_list(vm)).alias("_vms"))
         .select(
-            *SEC, "component", "role", "group_idx",
+            *sec, "component", "role", "group_idx",
             F.size("_vms").cast("bigint").alias("n_vms"),
             F.transform("_vms", lambda v: F.struct(*[v[f].alias(f) for f in VM_FIELDS])).alias("vms"),
         )
     )
 
 
-def nest_passports(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def sections_of(rows: DataFrame) -> DataFrame:
+    """Distinct sections (SEC with its title) of a passport row table."""
+    return rows.groupBy(*SEC).agg(F.max("section").alias("section"))
+
+
+def nest_passports(sections: DataFrame, groups: DataFrame, sec=SEC) -> DataFrame:
     """One row per section with its groups in first-appearance order; sections without VMs keep []."""
-    sections = rows.groupBy(*SEC).agg(F.max("section").alias("section"))
     g = F.struct("group_idx", "component", "role", "vms")
-    nested = groups.groupBy(*SEC).agg(F.array_sort(F.collect_list(g)).alias("_groups"))
+    nested = groups.groupBy(*sec).agg(F.array_sort(F.collect_list(g)).alias("_groups"))
     return (
-        sections.join(nested, list(SEC), "left")
+        sections.select(*sec, "section").join(nested, list(sec), "left")
         .select(
-            *SEC, "section",
+            *sec, "section",
             F.coalesce(
                 F.transform("_groups", lambda x: F.struct(x["component"].alias("component"), x["role"].alias("role"), x["vms"].alias("vms"))),
                 F.array().cast("array<struct<component:string,role:string,vms:array<struct<server_name:string,ip:string,sizing:string>>>>"),
@@ -146,9 +150,13 @@ def last_record(df: DataFrame, keys, order, values) -> DataFrame:
     return df.groupBy(*keys).agg(rec).select(*keys, *[F.col("_win")[v].alias(v) for v in values])
 
 
-def dedup_passport(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Latest passport record per (scope, server_key) by (doc_idx, section_idx, group_idx, row_idx)."""
-    named = keyed(named_positions(rows, block_rows))
-    order = ["doc_idx", "section_idx", "group_idx", "row_idx"]
+def dedup_passport(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, sec=SEC) -> DataFrame:
+    """Latest passport record per (scope, server_key) by (doc_idx, section_idx, group_idx, row_idx).
+
+    With a wider section key (e.g. a page id between doc_idx and section_idx) the extra
+    columns order documents that share a doc_idx.
+    """
+    named = keyed(named_positions(rows, block_rows, sec))
+    order = [c for c in sec if c != "scope"] + ["group_idx", "row_idx"]
     values = ["server_name", "ip", "sizing", "section", "component", "role", *order]
     return last_record(named, ["scope", "server_key"], order, values)

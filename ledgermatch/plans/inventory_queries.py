@@ -374,7 +374,7 @@ def group_vms(spark: SparkSession, data_dir: str) -> DataFrame:
 def nest_passports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested passport: one row per section with its groups of VMs."""
     rows = _prows(spark, data_dir)
-    return P.nest_passports(rows, P.group_vms(P.passport_vms(rows)))
+    return P.nest_passports(P.sections_of(rows), P.group_vms(P.passport_vms(rows)))
 
 
 def dedup_passport(spark: SparkSession, data_dir: str) -> DataFrame:
