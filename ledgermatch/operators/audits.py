@@ -183,7 +183,7 @@ def out_of_order_documents(docs: DataFrame) -> DataFrame:
     """
     before = Window.partitionBy("kind", "scope").orderBy("doc_idx").rangeBetween(Window.unboundedPreceding, -1)
     newest = F.max("ts").over(before)
-    lag = (F.unix_micros(newest) - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    lag = (F.unix_micros("_newest") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     return (
         docs.withColumn("_newest", newest)
         .where(F.col("ts") < F.col("_newest"))
