@@ -11,9 +11,7 @@ def spark():
     s = build_session("local[8]", "ledgermatch-tests", {"spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        d = tempfile.mkdtemp(prefix="ledgermatch-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermatch-ckpt-"))
     yield s
 
 
