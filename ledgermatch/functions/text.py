@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermatch.profile import DEFAULT_NULL_TEXT, NA_TOKENS, WS
-
-# Outer whitespace, as Python's str.strip() removes it.
-STRIP_PATTERN = r"\A" + WS + r"+|" + WS + r"+\z"
+from ledgermatch.profile import DEFAULT_NULL_TEXT, NA_TOKENS, WS_CHARS
 
 
 def _col(c: Column | str) -> Column:
@@ -16,8 +13,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove outer whitespace (Python's 29 whitespace characters); null stays null."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove outer whitespace (Python's 29 whitespace characters); null stays null.
+
+    A character-set trim, not a regex: it stays cheap even where the optimizer repeats
+    an expression (for instance when a filter is pushed below the projection).
+    """
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def normalize_key(c: Column | str) -> Column:
@@ -27,7 +28,7 @@ def normalize_key(c: Column | str) -> Column:
 
 def normalize_header(c: Column | str) -> Column:
     """Passport header form: lowercase, no ASCII hyphens, no whitespace anywhere."""
-    return F.regexp_replace(F.translate(F.lower(_col(c)), "-", ""), WS, "")
+    return F.translate(F.lower(_col(c)), "-" + WS_CHARS, "")
 
 
 def comparison_text(c: Column | str, null_text: str = DEFAULT_NULL_TEXT) -> Column:
@@ -49,4 +50,4 @@ def is_blank(c: Column | str) -> Column:
 
 def squeeze_lower(c: Column | str) -> Column:
     """Lowercase with every whitespace character removed, for cosmetic comparisons."""
-    return F.regexp_replace(F.lower(_col(c)), WS, "")
+    return F.translate(F.lower(_col(c)), WS_CHARS, "")

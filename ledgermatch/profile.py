@@ -11,6 +11,13 @@ from __future__ import annotations
 # regex character class that Spark (Java regex) and DuckDB (RE2) read identically.
 WS = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
+# The same 29 characters as a plain string, for character-set functions (btrim, translate).
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Labels of the nested passport document, in the order the document nests them.
 SECTION_LABEL = "Раздел"
 GROUPS_LABEL = "Данные"

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    A table stored as fewer splits than the cluster has cores (one small file, one row
+    group) would put all downstream per-row work, including document decoding, in a
+    few tasks; such a table is spread round-robin over ``min_partitions`` (default: the
+    default parallelism). Large tables already have more splits than cores and are left
+    exactly as scanned.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
