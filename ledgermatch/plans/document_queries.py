@@ -44,11 +44,11 @@ def _aliases(spark: SparkSession, d: str) -> dict:
 
 
 def _pages(spark: SparkSession, d: str) -> DataFrame:
-    return PG.decode_pages(read_table(spark, d, "passport_pages"))
+    return PG.decode_pages(read_table(spark, d, "passport_pages", spread=True))
 
 
 def _workbooks(spark: SparkSession, d: str) -> DataFrame:
-    return WB.decode_workbooks(read_table(spark, d, "sizing_workbooks"))
+    return WB.decode_workbooks(read_table(spark, d, "sizing_workbooks", spread=True))
 
 
 # ---------------------------------------------------------------- pages

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``.
 
-    A table stored as fewer splits than the cluster has cores (one small file, one row
-    group) would put all downstream per-row work, including document decoding, in a
-    few tasks; such a table is spread round-robin over ``min_partitions`` (default: the
-    default parallelism). Large tables already have more splits than cores and are left
-    exactly as scanned.
+    With ``spread``, a table stored as fewer splits than the cluster has cores (one
+    small file, one row group) is spread round-robin over the default parallelism.
+    Document tables use it: each row is a whole page or workbook decoded in Python, so
+    a few splits would leave most cores idle. Large tables already have more splits
+    than cores and are left exactly as scanned; row tables are never spread, since
+    their per-row work is cheaper than the extra shuffle.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
+    if spread:
+        want = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want)
     return df
