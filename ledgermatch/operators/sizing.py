@@ -24,9 +24,12 @@ def stripped_header(header: Column | str = "header") -> Column:
 
 
 def missing_columns(header: Column, required=REQUIRED_SHEET_HEADERS) -> Column:
-    """Required names absent from a stripped header, in the order given (exact match)."""
-    req = F.array(*[F.lit(r) for r in required])
-    return F.filter(req, lambda r: ~F.array_contains(header, r))
+    """Required names absent from a stripped header, in the order given (exact match).
+
+    ``array_except`` keeps the order of its first argument and is code-generated, unlike
+    a lambda over the required names that would evaluate ``header`` once per name.
+    """
+    return F.array_except(F.array(*[F.lit(r) for r in required]), header)
 
 
 def bound_cell(header: Column, cells: Column, name: str) -> Column:
@@ -44,15 +47,31 @@ def with_sheet_fields(rows: DataFrame, fields=SHEET_FIELDS, required=REQUIRED_SH
     return out.drop("_h")
 
 
-def conform_sheet_rows(rows: DataFrame) -> DataFrame:
-    """Rows of valid sheets as (server_name, sizing, ip); rows with a null name are dropped."""
+def conformed_records(rows: DataFrame, carry=("row_id", *SHEET, "row_idx"), fields=SHEET_FIELDS,
+                      required=REQUIRED_SHEET_HEADERS, na_tokens=NA_TOKENS) -> DataFrame:
+    """Rows of valid sheets with a name, as ``carry`` columns plus the business fields.
+
+    The stripped header is the one expression that runs outside generated code, so it is
+    computed once per row. Validity and the fields are packed into a zero-or-one element
+    array and exploded: a plain filter would be pushed below the projection and repeat
+    the header expression for every condition that reads it.
+    """
+    h = rows.select(*carry, "cells", stripped_header("header").alias("_h"))
+    rec = F.struct(*[null_na_tokens(bound_cell(F.col("_h"), F.col("cells"), name), na_tokens).alias(field)
+                     for field, name in fields])
+    valid = F.size(missing_columns(F.col("_h"), required)) == 0
     return (
-        with_sheet_fields(rows)
-        .where((F.size("_missing") == 0) & F.col("server_name").isNotNull())
-        .select("row_id", *SHEET, "row_idx", "server_name", "sizing", "ip")
+        h.select(*carry, F.explode(F.when(valid, F.array(rec))).alias("_r"))
+        .where(F.col("_r.server_name").isNotNull())
+        .select(*carry, *[F.col("_r")[field].alias(field) for field, _ in fields])
     )
 
 
+def conform_sheet_rows(rows: DataFrame) -> DataFrame:
+    """Rows of valid sheets as (server_name, sizing, ip); rows with a null name are dropped."""
+    return conformed_records(rows).select("row_id", *SHEET, "row_idx", "server_name", "sizing", "ip")
+
+
 def sheet_validation_errors(rows: DataFrame) -> DataFrame:
     """One row per sheet whose header lacks a required column, naming every missing one."""
     h = stripped_header("header")

@@ -84,8 +84,5 @@ def workbook_sheet_rows(decoded: DataFrame) -> DataFrame:
 
 def load_sizing_workbooks(decoded: DataFrame) -> DataFrame:
     """Conformed sizing rows of every valid workbook (named rows only)."""
-    return (
-        S.with_sheet_fields(workbook_sheet_rows(decoded))
-        .where((F.size("_missing") == 0) & F.col("server_name").isNotNull())
+    return S.conformed_records(workbook_sheet_rows(decoded), carry=("workbook_id", "scope", "doc_idx", "row_idx")) \
         .select("workbook_id", "scope", "doc_idx", "row_idx", "server_name", "sizing", "ip")
-    )

@@ -41,10 +41,9 @@ def sheet_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fields = S.with_sheet_fields(reader.parquet(source))
-    rows = fields.where((F.size("_missing") == 0) & F.col("server_name").isNotNull()) \
-        .select("row_id", "scope", "doc_idx", "row_idx", "server_name", "sizing", "ip")
-    bad = fields.where(F.size("_missing") > 0) \
+    source_rows = reader.parquet(source)
+    rows = S.conform_sheet_rows(source_rows)
+    bad = S.with_sheet_fields(source_rows).where(F.size("_missing") > 0) \
         .select("row_id", "scope", "doc_idx", "row_idx", F.col("_missing").alias("missing_columns"))
     q1 = _run(rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rows")
               .outputMode("append").option("path", f"{out}/rows"), trigger_once)
