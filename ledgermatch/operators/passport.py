@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import normalize_key
+from ledgermatch.session import materialize
 
 SEC = ("scope", "doc_idx", "section_idx")
 PAYLOAD = ("section", "component", "role", "server_name", "ip", "sizing")
@@ -32,28 +33,44 @@ def positions(rows: DataFrame, keys=SEC, order: str = "row_idx", payload=PAYLOAD
     return rows.groupBy(*keys, order).agg(*[F.max(c).alias(c) for c in payload if c in rows.columns])
 
 
+def block_carry(rows: DataFrame, columns=("component", "role"), keys=SEC, order: str = "row_idx",
+                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Per (keys, block): the last non-empty value of each column in the blocks before it.
+
+    Works on raw rows as well as on positions: copies of a row share its position, and
+    the greatest (order, value) pair of a block is the same either way, so the
+    aggregation combines copies on the map side instead of waiting for the positions.
+    Only blocks that receive a value are returned; a table of one block per section
+    (the common case) gives no rows at all.
+    """
+    keys = list(keys)
+    blk = F.floor(F.col(order) / F.lit(block_rows)).alias("_fill_block")
+    last_aggs = [F.max(F.when(F.col(c) != "", F.struct(F.col(order).alias("o"), F.col(c).alias("v")))).alias(f"_last_{c}")
+                 for c in columns]
+    before = Window.partitionBy(*keys).orderBy("_fill_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*keys, blk).agg(*last_aggs)
+        .select(*keys, "_fill_block",
+                *[F.last(F.col(f"_last_{c}")["v"], ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns])
+    )
+    return carried.where(F.coalesce(*[F.col(f"_in_{c}") for c in columns]).isNotNull())
+
+
 def fill_down(df: DataFrame, columns=("component", "role"), keys=SEC, order: str = "row_idx",
-              block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+              block_rows: int = DEFAULT_BLOCK_ROWS, carry_source: DataFrame | None = None) -> DataFrame:
     """Carry the last non-empty value of each column down its partition, '' before the first.
 
     ``df`` must hold one row per (keys, order). The scan is split into blocks of
-    ``block_rows`` consecutive order values: one small aggregation finds each block's
-    last non-empty value, an ordered pass over the (few) block rows gives the value
-    carried into each block, and a window bounded by the block finishes the rows. No
-    window partition ever holds more than ``block_rows`` rows of a section.
+    ``block_rows`` consecutive order values: a small aggregation finds what each block
+    inherits from the blocks before it (``block_carry``, over ``carry_source`` when
+    given, e.g. the raw rows ``df`` was collapsed from), and a window bounded by the
+    block finishes the rows. No window partition ever holds more than ``block_rows``
+    rows of a section.
     """
     keys = list(keys)
     blk = "_fill_block"
     d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)))
-    last_aggs = [
-        F.max_by(F.when(F.col(c) != "", F.col(c)), F.when(F.col(c) != "", F.col(order))).alias(f"_last_{c}")
-        for c in columns
-    ]
-    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        d.groupBy(*keys, blk).agg(*last_aggs)
-        .select(*keys, blk, *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns])
-    )
+    carried = block_carry(df if carry_source is None else carry_source, columns, keys, order, block_rows)
     upto = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = d.join(carried, [*keys, blk], "left")
     for c in columns:
@@ -65,7 +82,8 @@ def fill_down(df: DataFrame, columns=("component", "role"), keys=SEC, order: str
 
 def filled_positions(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, sec=SEC) -> DataFrame:
     """Positions of every section with component and role filled down."""
-    return fill_down(positions(rows, keys=sec), keys=sec, block_rows=block_rows)
+    return fill_down(positions(rows, keys=sec), keys=sec, block_rows=block_rows,
+                     carry_source=rows.select(*sec, "row_idx", "component", "role"))
 
 
 def named_positions(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, sec=SEC) -> DataFrame:
@@ -73,8 +91,12 @@ def named_positions(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, sec=S
 
     group_idx is the smallest row_idx among the named positions of the same section,
     component and role (labels compared exactly; non-adjacent rows share a group).
+    The named positions feed both the group aggregation and the records it is joined
+    back to, so they are written once to the shared checkpoint folder: reading that
+    copy twice is cheaper than running the fill down (a scan and three exchanges)
+    twice, and it cuts the lineage in the middle of the passport pipeline.
     """
-    named = filled_positions(rows, block_rows, sec).where(F.col("server_name") != "")
+    named = materialize(filled_positions(rows, block_rows, sec).where(F.col("server_name") != ""))
     gkeys = [*sec, "component", "role"]
     groups = named.groupBy(*gkeys).agg(F.min("row_idx").alias("group_idx"))
     return named.join(groups, gkeys, "inner")

@@ -71,6 +71,23 @@ FROM passport_rows
 WINDOW w AS (PARTITION BY scope, doc_idx, section_idx ORDER BY row_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+GROUP_VMS_SQL = f"""
+SELECT scope, doc_idx, section_idx, component, role, CAST(min(group_idx) AS INTEGER) AS group_idx,
+  count(*)::BIGINT AS n_vms,
+  list({{'server_name': server_name, 'ip': ip, 'sizing': sizing}} ORDER BY row_idx, row_id) AS vms
+FROM ({PASSPORT_VMS_SQL}) v
+GROUP BY scope, doc_idx, section_idx, component, role
+"""
+
+NEST_PASSPORTS_SQL = f"""
+SELECT s.scope, s.doc_idx, s.section_idx, s.section,
+  coalesce(list({{'component': g.component, 'role': g.role, 'vms': g.vms}} ORDER BY g.group_idx)
+             FILTER (WHERE g.group_idx IS NOT NULL), []) AS groups
+FROM (SELECT scope, doc_idx, section_idx, max(section) AS section FROM passport_rows GROUP BY ALL) s
+LEFT JOIN ({GROUP_VMS_SQL}) g USING (scope, doc_idx, section_idx)
+GROUP BY s.scope, s.doc_idx, s.section_idx, s.section
+"""
+
 DEDUP_PASSPORT_SQL = f"""
 SELECT scope, server_key, server_name, ip, sizing, section, component, role, doc_idx, section_idx, group_idx, row_idx
 FROM (SELECT *, {_key_sql('server_name')} AS server_key FROM ({PASSPORT_VMS_SQL}) v) k

@@ -4,14 +4,19 @@ Files are read whole with the ``binaryFile`` source (one row per file, path and
 modification time included). Text documents must be valid UTF-8; a file that is not
 keeps a null body, which the page decoder reports as unreadable. The scope is taken
 from the path with a regex group, and ``doc_idx`` is the rank of the path among the
-scope's files (documents per scope are few, so that window is small).
+scope's files. The rank is computed on the paths alone (the ``binaryFile`` source skips
+file contents when they are not selected) with a range-partitioned numbering, so a scope
+holding most of the files is still spread over many tasks, and file contents only move
+when the path index is joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.operators.ranking import dense_position
+
 # Default: the scope is the name of the folder holding the file.
 SCOPE_FROM_PARENT = r"([^/]+)/[^/]+$"
 
@@ -20,13 +25,11 @@ def _files(spark: SparkSession, paths, scope_pattern: str, glob: str | None) ->
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(paths if isinstance(paths, (list, tuple)) else [paths])
-    rank = Window.partitionBy("scope").orderBy("path")
-    return (
-        df.withColumn("scope", F.regexp_extract("path", scope_pattern, 1))
-        .withColumn("doc_idx", (F.dense_rank().over(rank) - 1).cast("int"))
-        .withColumn("doc_id", F.xxhash64("path"))
-    )
+    df = reader.load(paths if isinstance(paths, (list, tuple)) else [paths]) \
+        .withColumn("scope", F.regexp_extract("path", scope_pattern, 1))
+    index = dense_position(df.select("scope", "path").distinct(), ["scope"], ["path"], name="_pos") \
+        .select("path", (F.col("_pos") - 1).cast("int").alias("doc_idx"))
+    return df.join(index, "path", "inner").withColumn("doc_id", F.xxhash64("path"))
 
 
 def _text(content) -> F.Column:

@@ -7,7 +7,8 @@ from tests.compare import assert_same
 
 TABLES = ["passport_rows", "sheet_rows"]
 CASES = [
-    "passport_vms", "fill_down_labels", "dedup_passport", "conform_sheet_rows", "sheet_validation_errors",
+    "passport_vms", "fill_down_labels", "group_vms", "nest_passports", "dedup_passport", "conform_sheet_rows",
+    "sheet_validation_errors",
     "dedup_sizing", "reconcile_inventories", "reconcile_blanks_equal", "all_server_keys", "matched_servers",
     "missing_in_passport", "missing_in_sizing", "field_mismatches", "server_counts", "mismatch_summary_by_scope",
     "scope_status_counts", "ordered_report", "full_outer_match", "mismatches_by_section", "report_column_widths",
