@@ -148,18 +148,26 @@ def server_counts(rep: DataFrame) -> DataFrame:
     )
 
 
-def approx_server_counts(passport_keys: DataFrame, sizing_keys: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-key counts per scope; no per-key shuffle."""
+def approx_server_counts(passport_keys: DataFrame, sizing_keys: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct-key counts per scope from HLL sketches; no per-key shuffle.
+
+    Spark's DataSketches HLL keeps exact coupon lists while a sketch is small, so scopes
+    with few servers are counted practically exactly (one collision would already be a
+    large relative error there); large scopes get about 0.8% relative error at
+    ``lg_config_k=14``. The sketches aggregate partially on the map side, so only one
+    sketch per scope and task is shuffled.
+    """
     p = passport_keys.select("scope", F.col("server_key").alias("pk"), F.lit(None).cast("string").alias("sk"))
     s = sizing_keys.select("scope", F.lit(None).cast("string").alias("pk"), F.col("server_key").alias("sk"))
+
+    def estimate(c):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)), F.lit(0)).cast("double")
+
     return (
         p.unionByName(s)
         .groupBy("scope")
-        .agg(
-            F.approx_count_distinct("pk", rsd).cast("double").alias("passport_keys"),
-            F.approx_count_distinct("sk", rsd).cast("double").alias("sizing_keys"),
-            F.approx_count_distinct(F.coalesce("pk", "sk"), rsd).cast("double").alias("total_keys"),
-        )
+        .agg(estimate("pk").alias("passport_keys"), estimate("sk").alias("sizing_keys"),
+             estimate(F.coalesce("pk", "sk")).alias("total_keys"))
     )
 
 
