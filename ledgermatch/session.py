@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +47,40 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+_scratch = threading.local()
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/ledgermatch/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+
+    Inside ``scratch_scope`` the folder is placed under that scope's folder instead.
+    """
+    stack = getattr(_scratch, "roots", None)
+    root = stack[-1] if stack else f"{checkpoint_root(spark)}/ledgermatch"
+    return f"{root}/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, job: str):
+    """Collect the intermediate tables written inside the block and delete them after it.
+
+    For work that consumes its intermediates before the block ends, such as one
+    micro-batch or one merge: each run would otherwise leave its written copies behind
+    in the checkpoint folder. Only the fresh folder made here is ever deleted.
+    """
+    root = f"{checkpoint_root(spark)}/ledgermatch/{job}/{uuid.uuid4().hex}"
+    if not hasattr(_scratch, "roots"):
+        _scratch.roots = []
+    _scratch.roots.append(root)
+    try:
+        yield root
+    finally:
+        _scratch.roots.pop()
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
 
 
 def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgermatch.operators import passport as P
 from ledgermatch.operators import reconcile as R
 from ledgermatch.operators import sizing as S
+from ledgermatch.session import scratch_scope
 from ledgermatch.sources import pages as PG
 from ledgermatch.streaming.upserts import scope_bucket
 
@@ -58,7 +59,7 @@ def page_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, ali
     schema = spark.read.parquet(source).schema
     pages = spark.readStream.schema(schema).parquet(source).select("page_id", "scope", "doc_idx", "html")
 
-    def per_batch(batch: DataFrame, batch_id: int):
+    def run_batch(batch: DataFrame, batch_id: int):
         decoded = PG.decode_pages(batch).persist()
         PG.extraction_errors(decoded).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/quarantine")
@@ -70,6 +71,10 @@ def page_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, ali
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/vms")
         decoded.unpersist()
 
+    def per_batch(batch: DataFrame, batch_id: int):
+        with scratch_scope(spark, "page_ingest"):
+            run_batch(batch, batch_id)
+
     return _run(pages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 
@@ -91,7 +96,7 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
     both = _tagged(p.select(*PASSPORT_ROW_COLUMNS), "passport").unionByName(
         _tagged(s.select(*SHEET_ROW_COLUMNS), "sheet"))
 
-    def per_batch(batch: DataFrame, batch_id: int):
+    def run_batch(batch: DataFrame, batch_id: int):
         staged = batch.withColumn("scope_bucket", scope_bucket(BUCKETS)).withColumn("batch_id", F.lit(batch_id))
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("scope_bucket", "batch_id").parquet(f"{out}/rows")
@@ -108,6 +113,10 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
         rep.withColumn("scope_part", F.col("scope")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("scope_part").parquet(f"{out}/report")
 
+    def per_batch(batch: DataFrame, batch_id: int):
+        with scratch_scope(spark, "reconcile_scopes"):
+            run_batch(batch, batch_id)
+
     return _run(both.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators import passport as P
 from ledgermatch.operators import sizing as S
-from ledgermatch.session import materialize
+from ledgermatch.session import materialize, scratch_scope
 
 DEFAULT_BUCKETS = 64
 PASSPORT_COLUMNS = ("scope", "server_key", "server_name", "ip", "sizing", "section", "doc_idx", "section_idx",
@@ -62,6 +62,11 @@ def _touched(batch: DataFrame, buckets: int) -> list:
 
 def merge_sizing_batch(spark: SparkSession, sheet_rows: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of exported sheet rows into the keyed sizing inventory at ``table``."""
+    with scratch_scope(spark, "merge_sizing_batch"):
+        _merge_sizing(spark, sheet_rows, table, buckets)
+
+
+def _merge_sizing(spark: SparkSession, sheet_rows: DataFrame, table: str, buckets: int) -> None:
     touched = _touched(sheet_rows, buckets)
     if not touched:
         return
@@ -76,6 +81,11 @@ def merge_sizing_batch(spark: SparkSession, sheet_rows: DataFrame, table: str, b
 def merge_passport_batch(spark: SparkSession, passport_rows: DataFrame, folder: str,
                          buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one batch of exported passport rows into the keyed passport inventory under ``folder``."""
+    with scratch_scope(spark, "merge_passport_batch"):
+        _merge_passport(spark, passport_rows, folder, buckets)
+
+
+def _merge_passport(spark: SparkSession, passport_rows: DataFrame, folder: str, buckets: int) -> None:
     touched = _touched(passport_rows, buckets)
     if not touched:
         return
