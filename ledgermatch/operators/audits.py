@@ -6,10 +6,11 @@ planned by Spark as two-level aggregations, so no key's rows meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import is_blank, normalize_key, strip
+from ledgermatch.operators.ranking import max_before
 
 
 def duplicate_passport_servers(vms: DataFrame) -> DataFrame:
@@ -150,13 +151,14 @@ def version_diff(keys: DataFrame, docs: DataFrame) -> DataFrame:
     """Keys added or removed between consecutive documents of a scope.
 
     ``keys`` holds distinct (scope, doc_idx, server_key); ``docs`` every (scope, doc_idx)
-    that counts as a version, with or without keys. Each version's predecessor comes
-    from a window over the (small) version list; the key sets are then compared with
+    that counts as a version, with or without keys. Each version's predecessor is the
+    greatest earlier doc_idx of the scope (``max_before``, blocked so that a scope with
+    very many versions still spreads over tasks); the key sets are then compared with
     two anti joins on (scope, doc_idx, server_key), which partition by key rather than
     by scope.
     """
-    prev = Window.partitionBy("scope").orderBy("doc_idx")
-    chain = docs.select("scope", "doc_idx").distinct().withColumn("prev_doc_idx", F.lag("doc_idx").over(prev)) \
+    versions = docs.select("scope", "doc_idx").distinct()
+    chain = max_before(versions, ["scope"], "doc_idx", "doc_idx", "prev_doc_idx") \
         .where(F.col("prev_doc_idx").isNotNull())
     cur = keys.join(chain, ["scope", "doc_idx"], "inner")
     earlier = keys.select("scope", F.col("doc_idx").alias("prev_doc_idx"), "server_key")
@@ -178,14 +180,13 @@ def freshness_gap_by_scope(passport_rows: DataFrame, sheet_rows: DataFrame) -> D
 def out_of_order_documents(docs: DataFrame) -> DataFrame:
     """Documents older than the newest earlier-ordered document of the same kind and scope.
 
-    ``docs`` has kind, doc_id, scope, doc_idx, ts. Documents are few per scope (one
-    row per file), so a per-scope window over them is cheap.
+    ``docs`` has kind, doc_id, scope, doc_idx, ts. The newest earlier timestamp comes
+    from ``max_before``, so a scope holding a large share of all documents is not
+    ordered in one task.
     """
-    before = Window.partitionBy("kind", "scope").orderBy("doc_idx").rangeBetween(Window.unboundedPreceding, -1)
-    newest = F.max("ts").over(before)
     lag = (F.unix_micros("_newest") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     return (
-        docs.withColumn("_newest", newest)
+        max_before(docs, ["kind", "scope"], "doc_idx", "ts", "_newest")
         .where(F.col("ts") < F.col("_newest"))
         .select("kind", "doc_id", "scope", "doc_idx", lag.cast("double").alias("lag_seconds"))
     )

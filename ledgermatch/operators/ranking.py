@@ -39,3 +39,30 @@ def dense_position(df: DataFrame, group_cols, order_cols, name: str = "position"
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_slice", "_local", "_offset")
     )
+
+
+def max_before(df: DataFrame, group_cols, order_col: str, value_col: str, name: str,
+               block_size: int = 4096) -> DataFrame:
+    """Add ``name``: the greatest ``value_col`` among rows of the group with a smaller ``order_col``.
+
+    Null when no earlier row exists. Equivalent to ``max(value) over (partition by group
+    order by order range between unbounded preceding and 1 preceding)``, but no window
+    partition holds more than ``block_size`` order values: each block's maximum is
+    aggregated (partially, on the map side), a window over the few block rows of a group
+    gives what earlier blocks contribute, and a window bounded by the block adds the
+    earlier rows of the same block.
+    """
+    group_cols = list(group_cols)
+    d = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)))
+    earlier_blocks = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        d.groupBy(*group_cols, "_blk").agg(F.max(value_col).alias("_blk_max"))
+        .select(*group_cols, "_blk", F.max("_blk_max").over(earlier_blocks).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )
+    in_block = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        d.join(carried, [*group_cols, "_blk"], "left")
+        .withColumn(name, F.greatest(F.max(value_col).over(in_block), F.col("_carry")))
+        .drop("_blk", "_carry")
+    )
