@@ -12,9 +12,10 @@ the whole inventory.
   raw positions seen so far; a merge adds the batch's positions and recomputes the
   winners of the touched scopes from them.
 
-Both merges are idempotent: replaying a batch leaves the tables as they were. Every
-rewrite first writes the new bucket contents to the shared checkpoint folder (cutting
-the lineage to the table being replaced), then swaps them in.
+Both merges are idempotent: replaying a batch leaves the tables as they were. A
+rewrite computed from the table it replaces first writes the new bucket contents to
+the shared checkpoint folder (cutting the lineage to the files being replaced), then
+swaps them in; those copies are removed once the merge is done.
 """
 
 from __future__ import annotations
@@ -50,9 +51,10 @@ def _read(spark: SparkSession, path: str, columns, buckets_touched) -> DataFrame
     return spark.read.parquet(path).where(F.col("scope_bucket").isin(buckets_touched)).select(*columns, "scope_bucket")
 
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    (materialize(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("scope_bucket").parquet(path))
+def _replace_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
+    """Overwrite the buckets ``df`` holds; a result that reads ``path`` itself is written aside first."""
+    out = materialize(df) if reads_target else df
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scope_bucket").parquet(path)
 
 
 def _touched(batch: DataFrame, buckets: int) -> list:
@@ -97,7 +99,7 @@ def _merge_passport(spark: SparkSession, passport_rows: DataFrame, folder: str,
     _replace_buckets(pos, pos_path)
     current = spark.read.parquet(pos_path).where(F.col("scope_bucket").isin(touched))
     inv = P.dedup_passport(current).select(*PASSPORT_COLUMNS).withColumn("scope_bucket", scope_bucket(buckets))
-    _replace_buckets(inv, inv_path)
+    _replace_buckets(inv, inv_path, reads_target=False)
 
 
 def read_inventory(spark: SparkSession, path: str, columns) -> DataFrame:
