@@ -37,7 +37,7 @@ def stream_passport_pages_ingest(spark: SparkSession, data_dir: str) -> DataFram
     w = work_dir(spark, "stream_passport_pages_ingest")
     ST.page_ingest(spark, _path(data_dir, "passport_pages"), f"{w}/out", f"{w}/checkpoint",
                    aliases=_aliases(spark, data_dir)).awaitTermination()
-    return spark.read.parquet(f"{w}/out/vms").drop("batch_id")
+    return ST.read_page_vms(spark, f"{w}/out")
 
 
 def stream_reconcile_scopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,22 @@ def page_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, ali
     return _run(pages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 
+# Schemas of the page stream's outputs, so a folder a run left without data files (a run
+# with no failing pages) still reads as an empty table.
+PAGE_VMS_SCHEMA = ("page_id bigint, scope string, doc_idx int, section_idx int, section string, group_idx int, "
+                   "row_idx int, component string, role string, server_name string, ip string, sizing string, "
+                   "batch_id bigint")
+PAGE_QUARANTINE_SCHEMA = "page_id bigint, scope string, doc_idx int, error string, batch_id bigint"
+
+
+def read_page_vms(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(PAGE_VMS_SCHEMA).parquet(f"{out}/vms").drop("batch_id")
+
+
+def read_page_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(PAGE_QUARANTINE_SCHEMA).parquet(f"{out}/quarantine").drop("batch_id")
+
+
 def _tagged(df: DataFrame, kind: str) -> DataFrame:
     cols = {c: F.lit(None).cast(t) for c, t in (
         ("section_idx", "int"), ("section", "string"), ("component", "string"), ("role", "string"),

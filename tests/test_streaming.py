@@ -3,6 +3,8 @@
 import random
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgermatch.plans import inventory as I
@@ -82,3 +84,22 @@ def test_upserts_any_order_with_replay(spark, data_root):
         path = f"{work}/p/inventory" if name == "p" else f"{work}/s/inventory"
         cols = U.PASSPORT_COLUMNS if name == "p" else U.SIZING_COLUMNS
         assert same(U.read_inventory(spark, path, cols), expected.select(*cols))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_page_stream_matches_batch_extraction(spark, data_root, scale):
+    from ledgermatch.plans import document_queries as DQ
+    from ledgermatch.sources import pages as PG
+    d = f"{data_root}/{scale}"
+    pages = read_table(spark, d, "passport_pages")
+    aliases = DQ._aliases(spark, d)
+    work = tempfile.mkdtemp(prefix="page-stream-test-")
+    parts = split_into(pages.withColumn("row_id", F.col("page_id")), f"{work}/stage", 3, 5)
+    for part in parts:
+        spark.read.parquet(part).drop("row_id").write.mode("append").parquet(f"{work}/in")
+        ST.page_ingest(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", aliases=aliases).awaitTermination()
+    got = ST.read_page_vms(spark, f"{work}/out")
+    assert got.count() > 0
+    assert same(got, DQ.extract_passport_vms(spark, d))
+    errors = ST.read_page_quarantine(spark, f"{work}/out")
+    assert same(errors, PG.extraction_errors(PG.decode_pages(pages)))
