@@ -29,7 +29,7 @@ def stream_sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     w = work_dir(spark, "stream_sheet_ingest")
     for q in ST.sheet_ingest(spark, _path(data_dir, "sheet_rows"), f"{w}/out", f"{w}/checkpoint"):
         q.awaitTermination()
-    return spark.read.parquet(f"{w}/out/rows")
+    return ST.read_sheet_rows(spark, f"{w}/out")
 
 
 def stream_passport_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

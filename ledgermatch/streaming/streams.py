@@ -136,5 +136,22 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
     return _run(both.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 
+REPORT_SCHEMA = ("scope string, server_key string, sheet_ip string, passport_ip string, sheet_sizing string, "
+                 "passport_sizing string, passport_source string, status string, status_rank int, "
+                 "ip_mismatch boolean, sizing_mismatch boolean, mismatched_fields array<string>, row_color string, "
+                 "scope_part string")
+SHEET_ROWS_SCHEMA = ("row_id bigint, scope string, doc_idx int, row_idx int, server_name string, sizing string, "
+                     "ip string")
+SHEET_QUARANTINE_SCHEMA = "row_id bigint, scope string, doc_idx int, row_idx int, missing_columns array<string>"
+
+
 def read_report(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/report").select(*R.REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").select(*R.REPORT_COLUMNS)
+
+
+def read_sheet_rows(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(SHEET_ROWS_SCHEMA).parquet(f"{out}/rows")
+
+
+def read_sheet_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(SHEET_QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")

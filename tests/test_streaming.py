@@ -61,10 +61,10 @@ def test_sheet_stream_exactly_once(spark, data_root):
         # A second run with nothing new must not add rows.
         for q in ST.sheet_ingest(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt"):
             q.awaitTermination()
-    got = spark.read.parquet(f"{work}/out/rows")
+    got = ST.read_sheet_rows(spark, f"{work}/out")
     assert got.count() == got.select("row_id").distinct().count()
     assert same(got, S.conform_sheet_rows(rows))
-    quarantined = spark.read.parquet(f"{work}/out/quarantine")
+    quarantined = ST.read_sheet_quarantine(spark, f"{work}/out")
     bad = S.sheet_validation_errors(rows)
     assert quarantined.select("scope", "doc_idx").distinct().count() == bad.count()
 
@@ -103,3 +103,16 @@ def test_page_stream_matches_batch_extraction(spark, data_root, scale):
     assert same(got, DQ.extract_passport_vms(spark, d))
     errors = ST.read_page_quarantine(spark, f"{work}/out")
     assert same(errors, PG.extraction_errors(PG.decode_pages(pages)))
+
+
+def test_stream_outputs_read_when_empty(spark):
+    # Made-up sheet rows whose header lacks every required column: nothing to conform or report.
+    rows = spark.createDataFrame([(1, "s", 0, 1, ["Hostname"], ["h1"]), (2, "s", 0, 2, ["Hostname"], ["h2"])],
+                                 "row_id bigint, scope string, doc_idx int, row_idx int, header array<string>, "
+                                 "cells array<string>")
+    work = tempfile.mkdtemp(prefix="empty-stream-test-")
+    rows.write.parquet(f"{work}/in")
+    for q in ST.sheet_ingest(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt"):
+        q.awaitTermination()
+    assert ST.read_sheet_rows(spark, f"{work}/out").count() == 0
+    assert ST.read_sheet_quarantine(spark, f"{work}/out").count() == 2
