@@ -102,8 +102,15 @@ def _merge_passport(spark: SparkSession, passport_rows: DataFrame, folder: str,
     _replace_buckets(inv, inv_path, reads_target=False)
 
 
+INT_COLUMNS = ("doc_idx", "section_idx", "group_idx", "row_idx")
+
+
 def read_inventory(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    """The keyed table at ``path``; an empty one when no batch has been merged yet."""
+    if _exists(spark, path):
+        return spark.read.parquet(path).select(*columns)
+    schema = ", ".join(f"{c} {'int' if c in INT_COLUMNS else 'string'}" for c in columns)
+    return spark.createDataFrame([], schema)
 
 
 def export_batches(rows: DataFrame, unit: str = "month") -> list:

@@ -116,3 +116,9 @@ def test_stream_outputs_read_when_empty(spark):
         q.awaitTermination()
     assert ST.read_sheet_rows(spark, f"{work}/out").count() == 0
     assert ST.read_sheet_quarantine(spark, f"{work}/out").count() == 2
+
+
+def test_inventory_reads_empty_before_any_merge(spark):
+    path = tempfile.mkdtemp(prefix="no-merge-test-") + "/inventory"
+    inv = U.read_inventory(spark, path, U.SIZING_COLUMNS)
+    assert inv.count() == 0 and tuple(inv.columns) == U.SIZING_COLUMNS
