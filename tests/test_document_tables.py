@@ -125,3 +125,49 @@ def test_approx_counts_within_five_percent(spark, data_root):
     for scope, counts in exact.items():
         for e, a in zip(counts, approx[scope]):
             assert abs(a - e) <= 0.05 * e, (scope, counts, approx[scope])
+
+
+def report_by_hand(vms, sheet_rows, bad_scopes):
+    """Last record per key on each side, full outer match, classification (quarantined scopes left out)."""
+    passport, sizing = {}, {}
+    for page_id, scope, doc_idx, sec_idx, section, group_idx, row_idx, _, _, name, ip, sz in vms:
+        key = name.strip().lower()
+        order = (doc_idx, page_id, sec_idx, group_idx, row_idx)
+        if key and ((scope, key) not in passport or order > passport[(scope, key)][0]):
+            passport[(scope, key)] = (order, ip, sz, section)
+    for workbook_id, scope, doc_idx, row_idx, name, sz, ip in sheet_rows:
+        key = name.strip().lower()
+        order = (doc_idx, workbook_id, row_idx)
+        if key and ((scope, key) not in sizing or order > sizing[(scope, key)][0]):
+            sizing[(scope, key)] = (order, ip, sz)
+    out = []
+    for scope, key in set(passport) | set(sizing):
+        if scope in bad_scopes:
+            continue
+        p, s = passport.get((scope, key)), sizing.get((scope, key))
+        both = p is not None and s is not None
+        status = "matched" if both else ("missing_in_passport" if s else "missing_in_sizing")
+        ip_mm = both and (s[1] if s[1] is not None else "nan").strip() != p[1].strip()
+        sz_mm = both and (s[2] if s[2] is not None else "nan").strip() != p[2].strip()
+        out.append((scope, key, (s[1] or "") if s else "", p[1] if p else "", (s[2] or "") if s else "",
+                    p[2] if p else "", "Раздел: " + p[3] if p else "", status, ip_mm, sz_mm))
+    return out
+
+
+def test_reconcile_documents_matches_python(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    pages = _table(d, "passport_pages", ["page_id", "scope", "doc_idx", "html"])
+    books = _table(d, "sizing_workbooks", ["workbook_id", "scope", "doc_idx", "content"])
+    bad = {p["scope"] for p in pages if pagedecode.decode_page(p["html"])[0]}
+    bad |= {b["scope"] for b in books if workbookdecode.decode_workbook(b["content"])[0]}
+    for b in books:
+        error, _, header, _ = workbookdecode.decode_workbook(b["content"])
+        if not error and any(r not in [x.strip() if x is not None else None for x in header]
+                             for r in REQUIRED_SHEET_HEADERS):
+            bad.add(b["scope"])
+    assert bad
+    want = sorted(report_by_hand(page_vms_by_hand(pages, _passport_aliases(d)), workbook_rows_by_hand(books), bad))
+    got = sorted((r.scope, r.server_key, r.sheet_ip, r.passport_ip, r.sheet_sizing, r.passport_sizing, r.passport_source,
+                  r.status, r.ip_mismatch, r.sizing_mismatch) for r in DQ.reconcile_documents(spark, d).collect())
+    assert len(want) > 0
+    assert got == want
