@@ -157,6 +157,17 @@ def score_quality(docs: DataFrame, model: PassageAttention, id_col: str = "doc_i
     return chosen.mapInArrow(score, f"`{id_col}` {chosen.schema[id_col].dataType.simpleString()}, score double")
 
 
+def keep_good(docs: DataFrame, model: PassageAttention, least: float = KEEP_SCORE, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores at least ``least``, with all their columns."""
+    text_at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_blocks(batches, text_at):
+            yield part.filter(pa.array(model.scores(*passage_features(texts)) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(id_col: str = "doc_id") -> Column:
     """Whether a document is kept out of the fit, to measure the model on it: a fifth of all."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
