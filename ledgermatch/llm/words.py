@@ -86,8 +86,8 @@ def split_words(texts: list[str | None], in_word: np.ndarray = WHITE_SPACE, lowe
         first = first - first[0]
         place = np.arange(len(part)) - np.repeat(first, np.diff(first, append=len(part)))
         weighed = values[part] * _PLACE[place & 4095]
-        if len(part) > 4096 and place.max() > 4095:
-            weighed *= _PLACE[(place >> 12) & 4095]
+        far = np.flatnonzero(place > 4095)  # in very long words only, so that others hash alike everywhere
+        weighed[far] *= _PLACE[(place[far] >> 12) & 4095]
         hashes[i : i + BLOCK_WORDS] = np.add.reduceat(weighed, first)
     begins = np.cumsum([0, *(len(t) + 1 for t in encoded)])
     return Words(scrambled(hashes), np.searchsorted(starts, begins), data, starts, ends)
