@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.graph import connected_groups
@@ -22,6 +23,9 @@ SEARCH_SHINGLES = 1_000_000
 # Inverted lists longer than this are probed for candidates rather than merged.
 LONG_LIST = 16
 
+# Size of the table that is sent to all tasks to find the documents to search (a byte each).
+FILTER_BITS = 1 << 24
+
 
 def least_overlap(n, percent: int):
     """Shingles that a set of ``n`` shares with any set it links with, at least."""
@@ -127,6 +131,22 @@ def _spare(n: np.ndarray) -> np.ndarray:
     return np.maximum(n // 6, 1)
 
 
+def _filter_bit(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+
+
+def _id_filter(near: DataFrame) -> Broadcast:
+    """A table of fixed size that says for an id's hash whether the id may be in ``near``.
+
+    Most documents resemble no other one; with this, their texts needn't be shuffled to find that out.
+    """
+    bits = near.select(_filter_bit("first").alias("bit")).groupBy(F.floor(F.col("bit") / 32768).alias("page")).agg(F.bitmap_construct_agg(F.col("bit") % 32768).alias("bits"))
+    table = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for page, content in bits.collect():
+        table[page] = np.frombuffer(content, np.uint8)
+    return near.sparkSession.sparkContext.broadcast(np.unpackbits(table.ravel(), bitorder="little").astype(bool))
+
+
 def _links(docs: DataFrame, classes: DataFrame, near: DataFrame, size: int, percent: int, search_shingles: int, id_col: str) -> DataFrame:
     """Search each group for links: (a, b, n_links), b one class of a chain that connects what is linked."""
     near = materialize(near.join(classes, "class"), "near_classes")
@@ -139,18 +159,19 @@ def _links(docs: DataFrame, classes: DataFrame, near: DataFrame, size: int, perc
         F.when(blocks > 1, F.col("near")).otherwise(F.pmod(F.xxhash64("near"), F.lit(total // search_shingles + 1))).alias("search"),
         F.pmod(F.xxhash64("class"), blocks).cast("int").alias("block"),
     )
-    text = docs.columns[1]
+    wanted = _id_filter(near)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_blocks(batches, text_at=4):
-            shingles, offsets = shingle_sets(texts, size)
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
-            found = pa.RecordBatch.from_arrays([*part.columns[:4], lists], ["class", "search", "blocks", "block", "shingles"])
-            # An id may come with another text as well.
-            yield found.filter(pa.array(_signatures(shingles, offsets).view(np.int64) == part.column(0).to_numpy()))
-
-    chosen = docs.join(searches, id_col).select("class", "search", "blocks", "block", text)
-    found = chosen.mapInArrow(sets, "class bigint, search bigint, blocks int, block int, shingles array<bigint>")
+        is_wanted = wanted.value
+        for batch in batches:
+            for part, texts in text_blocks([batch.filter(pa.array(is_wanted[batch.column(2).to_numpy()]))]):
+                shingles, offsets = shingle_sets(texts, size)
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(_signatures(shingles, offsets).view(np.int64)), lists], [id_col, "class", "shingles"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    chosen = docs.withColumn("bit", _filter_bit(id_col)).mapInArrow(sets, f"`{id_col}` {id_type}, class bigint, shingles array<bigint>")
+    found = chosen.join(searches, ["class", id_col])
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = found.withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
