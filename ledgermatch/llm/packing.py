@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.tokenizers import WordIds, tokenizer_file
+from ledgermatch.llm.tokenizers import tokenizer_file, word_ids
 from ledgermatch.session import work_dir
 from ledgermatch.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def pack(docs: DataFrame, tokenizer: bytes, length: int = SEQUENCE_TOKENS, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, at, part = WordIds(tokenizer), 0, TaskContext.get().partitionId()
+        words, at, part = word_ids(tokenizer), 0, TaskContext.get().partitionId()
         for batch in batches:
             ids = [words.encode(t.as_py() or "") + end for t in batch.column(1)]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
@@ -64,7 +64,8 @@ def pack(docs: DataFrame, tokenizer: bytes, length: int = SEQUENCE_TOKENS, end_i
         ids = F.substring("ids", (start * 4 + 1).cast("int"), (size * 4).cast("int"))
         return F.struct(start.alias("start"), size.alias("length"), ids.alias("ids"), sequence.alias("sequence_id"), (begin + start - sequence * length).alias("offset"))
 
-    pieces = tokens.join(bases, "part").select(id_col, "doc_tokens", F.inline(F.transform(F.sequence(first, last), piece)))
+    # One row a task, so small at any size; without the hint the tokens would be shuffled to it.
+    pieces = tokens.join(F.broadcast(bases), "part").select(id_col, "doc_tokens", F.inline(F.transform(F.sequence(first, last), piece)))
     return pieces.select(id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 

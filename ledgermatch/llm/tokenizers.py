@@ -1,7 +1,7 @@
-"""Public tokenizers on executors: files are shipped as bytes, words are encoded once per task.
+"""Public tokenizers on executors: files are shipped as bytes, words are encoded once per process.
 
 White space always separates pieces in these vocabularies, so a text's ids are those of its
-words, and a word that a task has met before costs one dictionary lookup.
+words, and a word that a process has met before costs one dictionary lookup.
 """
 
 from __future__ import annotations
@@ -9,11 +9,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable
+from functools import lru_cache
+from struct import pack
 
-import numpy as np
-
-# A task forgets its words beyond this many, so that its memory doesn't grow with the input.
-MAX_CACHED_WORDS = 400_000
+# A process forgets its words beyond this many, so that its memory doesn't grow with the input.
+MAX_CACHED_WORDS = 600_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -49,14 +49,29 @@ class WordIds:
         self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
-        if part not in self.parts:
-            named = part.encode().decode("latin-1").translate(self.byte_names)
-            self.parts[part] = np.array([t.id for t in self.model.tokenize(named)], "<u4").tobytes()
-        return self.parts[part]
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode words that no text held before. Most are plain letters, maybe with a comma or full stop."""
+        known, parts, tokenize = self.words, self.parts, self.model.tokenize
+        for word in words:
+            if word.isascii() and word.isalpha():
+                pieces = (word.lower(),)
+            elif word[-1] in ".," and word.isascii() and word[:-1].isalpha():
+                pieces = (word[:-1].lower(), word[-1])
+            elif self.plain.fullmatch(word):
+                pieces = self.pieces.findall(word.lower())
+            else:
+                known[word] = self._whole(word)
+                continue
+            for piece in pieces:
+                if piece not in parts:
+                    named = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.byte_names)
+                    ids = [t.id for t in tokenize(named)]
+                    parts[piece] = pack(f"<{len(ids)}I", *ids)
+            known[word] = parts[pieces[0]] if len(pieces) == 1 else b"".join([parts[p] for p in pieces])
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -65,12 +80,14 @@ class WordIds:
         if len(self.words) > MAX_CACHED_WORDS:
             self.words, self.parts = {"": b""}, {}
         words = text.replace("\n", " ").split(" ")
-        for w in set(words).difference(self.words):
-            if self.plain.fullmatch(w):
-                self.words[w] = b"".join(map(self._part, self.pieces.findall(w.lower())))
-            else:
-                self.words[w] = self._whole(w)
-        return b"".join(map(self.words.__getitem__, words))
+        self._learn(set(words).difference(self.words))
+        return b"".join([self.words[w] for w in words])
+
+
+@lru_cache(maxsize=1)
+def word_ids(content: bytes) -> WordIds:
+    """The encoder of this process: what one task has learned serves the next one too."""
+    return WordIds(content)
 
 
 class PieceCounts:
