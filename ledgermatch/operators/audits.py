@@ -103,6 +103,19 @@ def sizing_value_distribution(passport_winners: DataFrame, sizing_winners: DataF
     return sides.groupBy("side", "sizing_value").agg(F.count(F.lit(1)).alias("servers"))
 
 
+def left_out_scopes(pages: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Scopes whose servers would wrongly be reported missing, with the reason.
+
+    A failed page may have named any server, so one is enough; a failed workbook only
+    matters if its scope has workbooks and none of them could be loaded. Both inputs have
+    a row per document with ``scope`` and ``error``.
+    """
+    counts = F.count("*").alias("documents"), F.count("error").alias("failed")
+    failed_page = pages.groupBy("scope").agg(*counts).where("failed > 0").withColumn("reason", F.lit("failed_page"))
+    no_workbook = workbooks.groupBy("scope").agg(*counts).where("failed = documents").withColumn("reason", F.lit("no_loadable_workbook"))
+    return failed_page.unionByName(no_workbook).select("scope", "reason", "documents", "failed")
+
+
 def server_name_variants(passport_names: DataFrame, sheet_names: DataFrame) -> DataFrame:
     """Distinct raw spellings per (scope, server_key) on each side."""
     p = passport_names.select("scope", "server_name", F.lit("p").alias("side"))

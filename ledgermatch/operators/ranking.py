@@ -1,15 +1,13 @@
 """Row numbering within groups that stays parallel when one group is huge.
 
 ``row_number() over (partition by g order by o)`` puts a whole group in one task. Here
-the rows are instead range-partitioned on ``(g, o)``, so every task holds a contiguous
-slice of the global order. Each task numbers its own slice, a small table of per-slice
-counts gives each slice's offset within its group, and a join adds the offsets. The
-only group-sized work left is counting, which aggregates partially.
+the rows are range-partitioned and sorted on ``(g, o)`` once, so every task holds a
+contiguous slice of the global order and numbers it as it goes. A small table with each
+slice's rows per group then says where the slice's part of a group begins.
 
-Slice membership comes from a sampled range partitioning of rows whose order inside
-their input partitions is not fixed, so two evaluations could slice differently. The
-sliced rows are therefore written once to the shared checkpoint folder and both the
-numbering and the counting read that copy.
+Which rows share a slice depends on a sample, so two evaluations could slice
+differently. The numbered rows are therefore written once to the shared checkpoint
+folder, and both the result and the counts read that copy.
 """
 
 from __future__ import annotations
@@ -19,26 +17,25 @@ from pyspark.sql import functions as F
 
 from ledgermatch.session import materialize
 
+# monotonically_increasing_id() holds the partition above this many bits of row number.
+ROW_BITS = 33
 
-def dense_position(df: DataFrame, group_cols, order_cols, name: str = "position",
-                   num_partitions: int | None = None) -> DataFrame:
+
+def dense_position(df: DataFrame, group_cols, order_cols, name: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1-based position of each row within its group in ``order_cols`` order.
 
     The order must be total within a group (ties get arbitrary but distinct positions).
+    Without ``num_partitions``, Spark merges slices that turn out small.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = materialize(df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_slice", F.spark_partition_id()))
-    local = Window.partitionBy("_slice", *group_cols).orderBy(*order_cols)
-    numbered = sliced.withColumn("_local", F.row_number().over(local))
-    counts = sliced.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    by = [*group_cols, *order_cols]
+    sliced = df.repartitionByRange(num_partitions, *by) if num_partitions else df.repartitionByRange(*by)
+    numbered = materialize(sliced.sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("_slice", F.shiftright("_id", ROW_BITS))
+    counts = numbered.groupBy("_slice", *group_cols).agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_slice", *group_cols, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (
-        numbered.join(offsets, ["_slice", *group_cols], "inner")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_slice", "_local", "_offset")
-    )
+    begins = counts.select("_slice", *group_cols, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return numbered.join(begins, ["_slice", *group_cols]).withColumn(name, F.col("_id") + F.col("_shift")).drop("_slice", "_id", "_shift")
 
 
 def max_before(df: DataFrame, group_cols, order_col: str, value_col: str, name: str,

@@ -136,16 +136,11 @@ def cosmetic_mismatches(mismatches: DataFrame, raw_sheet: DataFrame) -> DataFram
     )
 
 
-def server_counts(rep: DataFrame) -> DataFrame:
-    """Per scope: keys per side, overall, and report rows per status."""
-    return rep.groupBy("scope").agg(
-        F.count_if(F.col("status") != MISSING_IN_PASSPORT).cast("bigint").alias("passport_keys"),
-        F.count_if(F.col("status") != MISSING_IN_SIZING).cast("bigint").alias("sizing_keys"),
-        F.count(F.lit(1)).alias("total_keys"),
-        F.count_if(F.col("status") == MATCHED).cast("bigint").alias("matched"),
-        F.count_if(F.col("status") == MISSING_IN_PASSPORT).cast("bigint").alias("missing_in_passport"),
-        F.count_if(F.col("status") == MISSING_IN_SIZING).cast("bigint").alias("missing_in_sizing"),
-    )
+def server_counts(keys: DataFrame) -> DataFrame:
+    """Per scope: keys per side, overall, and on one side or both, from ``all_server_keys``."""
+    p, z = F.col("in_passport"), F.col("in_sizing")
+    counts = {"passport_keys": p, "sizing_keys": z, "total_keys": F.lit(True), "matched": p & z, "missing_in_passport": ~p, "missing_in_sizing": ~z}
+    return keys.groupBy("scope").agg(*(F.count_if(c).cast("bigint").alias(name) for name, c in counts.items()))
 
 
 def approx_server_counts(passport_keys: DataFrame, sizing_keys: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -23,20 +23,14 @@ from ledgermatch.sources.tables import read_table
 
 # Page-derived sections are keyed by page as well, so two pages sharing a doc_idx stay apart.
 PAGE_SEC = ("scope", "doc_idx", "page_id", "section_idx")
-# The alias table is configuration; refuse to pull an unexpectedly large one to the driver.
-MAX_ALIAS_ROWS = 10_000
 
 
 def load_passport_aliases(aliases: DataFrame) -> dict:
     """Passport aliases per field in priority order, from a header_aliases table."""
-    rows = aliases.where(F.col("side") == "passport").select("field", "alias", "priority").limit(MAX_ALIAS_ROWS + 1).collect()
-    if len(rows) > MAX_ALIAS_ROWS:
-        raise ValueError("header alias table is larger than a configuration table can be")
-    out: dict = {}
-    for r in sorted(rows, key=lambda r: (r["field"], r["priority"], r["alias"])):
-        out.setdefault(r["field"], ())
-        out[r["field"]] += (r["alias"],)
-    return out or dict(PASSPORT_ALIASES)
+    by_priority = F.array_sort(F.collect_set(F.struct("priority", "alias")))
+    # One row for each of the few fields that a passport has.
+    known = aliases.where((F.col("side") == "passport") & F.col("field").isin(*PASSPORT_ALIASES)).groupBy("field").agg(by_priority.alias("ordered"))
+    return {f: () for f in PASSPORT_ALIASES} | {r["field"]: tuple(a["alias"] for a in r["ordered"]) for r in known.collect()}
 
 
 def _aliases(spark: SparkSession, d: str) -> dict:
@@ -117,8 +111,8 @@ def workbook_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: pages and workbooks of every scope to the reconciliation report.
 
-    Scopes with a quarantined page or workbook are left out, so a document that could
-    not be read never shows up as servers missing from the other side.
+    A workbook that can't be loaded contributes nothing. Scopes that would be reported
+    wrongly without their failed documents are left out (see ``left_out_scopes``).
     """
     pages = materialize(_pages(spark, data_dir))
     books = materialize(_workbooks(spark, data_dir))
@@ -127,9 +121,37 @@ def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = P.keyed(WB.load_sizing_workbooks(books))
     sizing = P.last_record(recs, ["scope", "server_key"], ["doc_idx", "workbook_id", "row_idx"],
                            ["server_name", "sizing", "ip"])
-    bad = PG.extraction_errors(pages).select("scope").unionByName(WB.workbook_errors(books).select("scope")).distinct()
-    rep = R.reconcile(passport, sizing)
-    return rep.join(bad, "scope", "left_anti")
+    return R.reconcile(passport, sizing).join(A.left_out_scopes(pages, WB.workbook_status(books)), "scope", "left_anti")
+
+
+def left_out_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scopes that ``reconcile_documents`` leaves out, with the reason."""
+    return A.left_out_scopes(_pages(spark, data_dir), WB.workbook_status(_workbooks(spark, data_dir)))
+
+
+def passport_rows_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table rows of every page before fill down, to compare page decoding with the row exports."""
+    return PG.passport_rows_from_pages(_pages(spark, data_dir), _aliases(spark, data_dir))
+
+
+def page_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested JSON document per readable page; a page without sections gives []."""
+    page = ["page_id", "scope", "doc_idx"]
+    decoded = materialize(_pages(spark, data_dir))
+    groups = P.group_vms(_page_vms(decoded, _aliases(spark, data_dir)), sec=PAGE_SEC)
+    docs = J.passport_document_json(P.nest_passports(PG.kept_sections(decoded), groups, sec=PAGE_SEC), page).drop("scope", "doc_idx")
+    zero = F.lit(0).cast("bigint")
+    return decoded.where("error is null").select(*page).join(docs, "page_id", "left").select(
+        *page, F.coalesce("sections", zero).alias("sections"), F.coalesce("vms", zero).alias("vms"), F.coalesce("body", F.lit("[]")).alias("body"))
+
+
+def workbook_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat JSON document of records per loadable workbook."""
+    book = ["workbook_id", "scope", "doc_idx"]
+    decoded = materialize(_workbooks(spark, data_dir))
+    docs = J.sizing_document_json(WB.load_sizing_workbooks(decoded), book).drop("scope", "doc_idx")
+    return WB.workbook_status(decoded).where("error is null").select(*book).join(docs, "workbook_id", "left").select(
+        *book, F.coalesce("records", F.lit(0).cast("bigint")).alias("records"), F.coalesce("body", F.lit("[]")).alias("body"))
 
 
 # ---------------------------------------------------------------- JSON documents
@@ -167,7 +189,7 @@ def passport_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passport of the row exports as one nested, labelled JSON document."""
     rows = read_table(spark, data_dir, "passport_rows")
     nested = P.nest_passports(P.sections_of(rows), P.group_vms(P.passport_vms(rows)))
-    return J.passport_document_json(nested)
+    return J.passport_document_json(nested).select("scope", "doc_idx", "body")
 
 
 def sizing_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

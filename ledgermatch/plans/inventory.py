@@ -41,8 +41,8 @@ def full_outer_match(passport_rows: DataFrame, sheet_rows: DataFrame) -> DataFra
 
 
 def passport_key_rows(passport_rows: DataFrame) -> DataFrame:
-    """Distinct (scope, server_key) of the named passport positions."""
-    return P.keyed(P.named_positions(passport_rows)).select("scope", "server_key")
+    """(scope, server_key) of every named passport row; labels play no part, so nothing is filled down."""
+    return P.keyed(passport_rows).select("scope", "server_key")
 
 
 def sizing_key_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -53,6 +53,12 @@ def all_server_keys(passport_rows: DataFrame, sheet_rows: DataFrame) -> DataFram
     return R.all_server_keys(passport_key_rows(passport_rows), sizing_key_rows(sheet_rows))
 
 
+def missing_in_passport(passport_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Current sizing records of servers that no passport row names."""
+    missing = sizing_winners(sheet_rows).join(passport_key_rows(passport_rows), ["scope", "server_key"], "left_anti")
+    return missing.select("scope", "server_key", F.coalesce("ip", F.lit("")).alias("sheet_ip"), F.coalesce("sizing", F.lit("")).alias("sheet_sizing"))
+
+
 def cosmetic_mismatches(passport_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     sizing = sizing_winners(sheet_rows)
     rep = R.reconcile(passport_winners(passport_rows), sizing)

@@ -445,7 +445,7 @@ def matched_servers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_in_passport(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.missing_in_passport(reconcile_inventories(spark, data_dir))
+    return I.missing_in_passport(_prows(spark, data_dir), _srows(spark, data_dir))
 
 
 def missing_in_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,7 +461,7 @@ def cosmetic_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.server_counts(reconcile_inventories(spark, data_dir))
+    return R.server_counts(all_server_keys(spark, data_dir))
 
 
 def approx_server_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,7 +490,7 @@ def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_passport_servers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.duplicate_passport_servers(P.passport_vms(_prows(spark, data_dir)))
+    return A.duplicate_passport_servers(_prows(spark, data_dir))
 
 
 def duplicate_sizing_servers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,7 +518,7 @@ def sizing_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.server_name_variants(P.passport_vms(_prows(spark, data_dir)), S.conform_sheet_rows(_srows(spark, data_dir)))
+    return A.server_name_variants(_prows(spark, data_dir), S.conform_sheet_rows(_srows(spark, data_dir)))
 
 
 def passport_structure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,7 +541,7 @@ def freshness_gap_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passport_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _prows(spark, data_dir)
-    keys = P.keyed(P.named_positions(rows)).select("scope", "doc_idx", "server_key").distinct()
+    keys = P.keyed(rows).select("scope", "doc_idx", "server_key").distinct()
     return A.version_diff(keys, rows.select("scope", "doc_idx"))
 
 

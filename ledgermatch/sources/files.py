@@ -55,7 +55,7 @@ def read_workbook_files(spark: SparkSession, paths, scope_pattern: str = SCOPE_F
 
 def read_json_files(spark: SparkSession, paths, scope_pattern: str = SCOPE_FROM_PARENT,
                     glob: str | None = "*.json") -> DataFrame:
-    """JSON documents table: doc_id, scope, doc_idx, path, written_at, body."""
+    """JSON documents table: doc_id, scope, doc_idx, path, written_at, body (null if the file isn't valid UTF-8)."""
     return _files(spark, paths, scope_pattern, glob).select(
         "doc_id", "scope", "doc_idx", "path", F.col("modificationTime").alias("written_at"),
-        _text("content").alias("body")).where(F.col("body").isNotNull())
+        _text("content").alias("body"))

@@ -26,33 +26,36 @@ SIZING_RECORD_TYPE = T.StructType([T.StructField(NAME_LABEL, T.StringType()), T.
                                    T.StructField(IP_LABEL, T.StringType())])
 SIZING_DOC_TYPE = T.ArrayType(SIZING_RECORD_TYPE)
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+def _document(body: Column, schema: T.ArrayType, bare_nan: bool) -> Column:
+    """The parsed document, or null where ``body`` isn't one complete JSON array of objects.
 
+    The body is read as the only element of an array that another field follows: text
+    after the document, a second document or a missing bracket would break one of the two.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": str(bare_nan).lower()}
+    whole = T.StructType([T.StructField("d", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"d":['), body, F.lit('],"end":1}')), whole, options)
 
-def _parsed(body: Column, schema) -> Column:
-    return F.from_json(body, schema, _JSON_OPTIONS)
+    def checked(p: Column) -> Column:
+        document = F.get(p["d"], 0)
+        return F.when((p["end"] == 1) & (F.size(p["d"]) == 1) & F.forall(document, lambda x: x.isNotNull()), document)
 
+    # As an array's element it has a name in the lambda, so the text is parsed once.
+    return F.get(F.transform(F.array(parsed), checked), 0)
 
-def _is_array_doc(body: Column, parsed: Column) -> Column:
-    """A complete JSON array whose elements are all objects."""
-    starts = F.regexp_like(body, F.lit(r"^\s*\["))
-    return parsed.isNotNull() & starts & F.coalesce(F.forall(parsed, lambda x: x.isNotNull()), F.lit(True))
 
+def passport_document(body: str = "body") -> Column:
+    return _document(F.col(body), PASSPORT_DOC_TYPE, bare_nan=False)
 
-def with_passport_doc(docs: DataFrame) -> DataFrame:
-    p = _parsed(F.col("body"), PASSPORT_DOC_TYPE)
-    return docs.withColumn("_doc", p).withColumn("_valid", _is_array_doc(F.col("body"), F.col("_doc")))
 
-
-def with_sizing_doc(docs: DataFrame) -> DataFrame:
-    p = _parsed(F.col("body"), SIZING_DOC_TYPE)
-    return docs.withColumn("_doc", p).withColumn("_valid", _is_array_doc(F.col("body"), F.col("_doc")))
+def sizing_document(body: str = "body") -> Column:
+    """A parsed sizing document; bare NaN may stand for a missing value."""
+    return _document(F.col(body), SIZING_DOC_TYPE, bare_nan=True)
 
 
 def read_passport_json(docs: DataFrame) -> DataFrame:
     """One row per VM of every valid passport document, with section, group and VM positions."""
-    d = with_passport_doc(docs.select("doc_id", "scope", "doc_idx", "body")).where("_valid")
-    s = d.select("doc_id", "scope", "doc_idx", F.posexplode("_doc").alias("section_idx", "s"))
+    s = docs.select("doc_id", "scope", "doc_idx", F.posexplode(passport_document()).alias("section_idx", "s"))
     g = s.select("doc_id", "scope", "doc_idx", "section_idx", F.coalesce(F.col("s")[SECTION_LABEL], F.lit("")).alias("section"),
                  F.posexplode(F.col("s")[GROUPS_LABEL]).alias("group_idx", "g"))
     v = g.select("doc_id", "scope", "doc_idx", "section_idx", "section", "group_idx",
@@ -69,14 +72,13 @@ def read_passport_json(docs: DataFrame) -> DataFrame:
 
 
 def _value(c: Column) -> Column:
-    """A sizing JSON value as text: NaN and null become null; numbers keep their JSON text."""
-    return F.when(~c.isin("NaN", '"NaN"'), c)
+    """A sizing JSON value as text: a bare NaN, which the reader gives in quotes, becomes null."""
+    return F.when(c != '"NaN"', c)
 
 
 def read_sizing_json(docs: DataFrame) -> DataFrame:
     """One row per record of every valid sizing document; row_idx is the array position from 1."""
-    d = with_sizing_doc(docs.select("doc_id", "scope", "doc_idx", "body")).where("_valid")
-    r = d.select("doc_id", "scope", "doc_idx", F.posexplode("_doc").alias("pos", "r"))
+    r = docs.select("doc_id", "scope", "doc_idx", F.posexplode(sizing_document()).alias("pos", "r"))
     return r.select(
         "doc_id", "scope", "doc_idx", (F.col("pos") + 1).cast("int").alias("row_idx"),
         _value(F.col("r")[NAME_LABEL]).alias("server_name"),
@@ -86,15 +88,15 @@ def read_sizing_json(docs: DataFrame) -> DataFrame:
 
 
 def json_document_errors(passport_docs: DataFrame, sizing_docs: DataFrame) -> DataFrame:
-    p = with_passport_doc(passport_docs.select("doc_id", "scope", "doc_idx", "body")).where(~F.col("_valid")) \
-        .select(F.lit("passport").alias("kind"), "doc_id", "scope", "doc_idx")
-    s = with_sizing_doc(sizing_docs.select("doc_id", "scope", "doc_idx", "body")).where(~F.col("_valid")) \
-        .select(F.lit("sizing").alias("kind"), "doc_id", "scope", "doc_idx")
-    return p.unionByName(s)
+    """Documents that are no complete JSON array of objects, null bodies included."""
+    def failed(docs: DataFrame, kind: str, document: Column) -> DataFrame:
+        return docs.where(document.isNull()).select(F.lit(kind).alias("kind"), "doc_id", "scope", "doc_idx")
+
+    return failed(passport_docs, "passport", passport_document()).unionByName(failed(sizing_docs, "sizing", sizing_document()))
 
 
-def passport_document_json(nested: DataFrame) -> DataFrame:
-    """One labelled JSON document per passport (scope, doc_idx) from nested sections."""
+def passport_document_json(nested: DataFrame, keys=("scope", "doc_idx")) -> DataFrame:
+    """One labelled JSON document per passport from nested sections, with its numbers of sections and VMs."""
     obj = F.struct(
         F.col("section").alias(SECTION_LABEL),
         F.transform("groups", lambda g: F.struct(
@@ -105,18 +107,21 @@ def passport_document_json(nested: DataFrame) -> DataFrame:
         )).alias(GROUPS_LABEL),
     )
     return (
-        nested.groupBy("scope", "doc_idx")
-        .agg(F.array_sort(F.collect_list(F.struct("section_idx", obj.alias("obj")))).alias("_s"))
-        .select("scope", "doc_idx", F.to_json(F.transform("_s", lambda x: x["obj"])).alias("body"))
+        nested.groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct("section_idx", obj.alias("obj")))).alias("_s"),
+             F.sum(F.aggregate("groups", F.lit(0), lambda n, g: n + F.size(g["vms"]))).alias("vms"))
+        .select(*keys, F.size("_s").cast("bigint").alias("sections"), "vms",
+                F.to_json(F.transform("_s", lambda x: x["obj"])).alias("body"))
     )
 
 
-def sizing_document_json(conformed: DataFrame) -> DataFrame:
-    """One JSON array of records per sheet (scope, doc_idx), nulls written as null."""
+def sizing_document_json(conformed: DataFrame, keys=("scope", "doc_idx")) -> DataFrame:
+    """One JSON array of records per sheet, nulls written as null, with its number of records."""
     rec = F.struct(F.col("server_name").alias(NAME_LABEL), F.col("sizing").alias(SIZING_LABEL), F.col("ip").alias(IP_LABEL))
+    place = [c for c in ("row_idx", "row_id") if c in conformed.columns]
     return (
-        conformed.groupBy("scope", "doc_idx")
-        .agg(F.array_sort(F.collect_list(F.struct("row_idx", "row_id", rec.alias("rec")))).alias("_r"))
-        .select("scope", "doc_idx",
+        conformed.groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct(*place, rec.alias("rec")))).alias("_r"))
+        .select(*keys, F.size("_r").cast("bigint").alias("records"),
                 F.to_json(F.transform("_r", lambda x: x["rec"]), {"ignoreNullFields": "false"}).alias("body"))
     )

@@ -10,7 +10,9 @@ is none, and script/style content is raw text, never markup.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import repeat
 
 # Elements that never have content.
 VOID_ELEMENTS = frozenset((
@@ -24,6 +26,7 @@ SECTION_TAG = "div"
 SECTION_CLASS = "innerCell"
 TITLE_TAG = "h3"
 MAX_COLSPAN = 1000
+MAX_SPAN_DIGITS = 9
 
 _SPAN_RE = re.compile(r"[+-]?[0-9]+")
 
@@ -136,6 +139,12 @@ class _TreeBuilder(HTMLParser):
     def handle_pi(self, data):
         self.last_text = None
 
+    def parse_html_declaration(self, i):
+        """Read marked sections with an unknown keyword as comments, as browsers do."""
+        if self.rawdata.startswith("<![", i) and self.rawdata[i + 3:i + 9].upper() != "CDATA[":
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def unknown_decl(self, data):
         self.last_text = None
         if data.upper().startswith("CDATA["):
@@ -168,7 +177,10 @@ def _span(cell: Element, name: str) -> int:
         return 1
     if not _SPAN_RE.fullmatch(raw.strip()):
         raise SpanError("bad_span")
-    return int(raw.strip())
+    digits = raw.strip().lstrip("+-0")
+    if len(digits) > MAX_SPAN_DIGITS:  # more than any table holds, and maybe more than int() reads
+        digits = "9" * MAX_SPAN_DIGITS
+    return int(digits or 0) * (-1 if raw.strip().startswith("-") else 1)
 
 
 def span_error(table: Element, max_colspan: int = MAX_COLSPAN):
@@ -185,44 +197,37 @@ def span_error(table: Element, max_colspan: int = MAX_COLSPAN):
     return "span_too_wide" if wide else None
 
 
-def expand_grid(table: Element):
+def expand_grid(table: Element) -> list[list[str]]:
     """Rows of a table as lists of cell texts, merged cells copied across and down.
 
-    Every tr under the table counts (nested tables add rows), and every td/th under a
-    row counts as its cell. Rows are padded with '' to the largest raw cell count. At
-    each position a pending rowspan comes first, then the next cell, then padding; a
-    pending rowspan is used only when a row lands exactly on its column.
+    A cell with a rowspan leaves a supply of its text above the columns it covers, one
+    text for each further row. Whenever a row comes to a column with a supply left, it
+    takes from that before anything else; a colspan that runs over such a column leaves
+    the supply for a later row. Nested tables add their rows and cells. Rows are filled
+    up to the largest number of cells in any row.
     """
-    rows = table.find_all(("tr",))
-    row_cells = [r.find_all(("td", "th")) for r in rows]
-    width = max((len(c) for c in row_cells), default=0)
-    pending = {}
+    rows = [row.find_all(("td", "th")) for row in table.find_all(("tr",))]
+    least = max(map(len, rows), default=0)
+    above: dict[int, Iterator[str]] = {}
+
+    def from_above(column: int) -> str | None:
+        return next(above.get(column, iter(())), None)
+
     grid = []
-    for cells in row_cells:
-        out = []
-        i = 0
-        while i < len(cells) or len(out) < width:
-            pos = len(out)
-            if pos in pending:
-                carried = pending[pos]
-                out.append(carried[0])
-                carried[1] -= 1
-                if carried[1] == 0:
-                    del pending[pos]
-                continue
-            if i >= len(cells):
-                out.append("")
-                continue
-            cell = cells[i]
+    for cells in rows:
+        line: list[str] = []
+        for cell in cells:
+            while (text := from_above(len(line))) is not None:
+                line.append(text)
+            covered = range(len(line), len(line) + max(_span(cell, "colspan"), 0))
+            further = _span(cell, "rowspan") - 1
             text = cell.text()
-            colspan = _span(cell, "colspan")
-            rowspan = _span(cell, "rowspan")
-            out.extend([text] * max(colspan, 0))
-            if rowspan > 1:
-                for k in range(colspan):
-                    pending[len(out) - colspan + k] = [text, rowspan - 1]
-            i += 1
-        grid.append(out)
+            if further > 0:
+                above.update((column, repeat(text, further)) for column in covered)
+            line.extend(text for _ in covered)
+        while len(line) < least:
+            line.append(from_above(len(line)) or "")
+        grid.append(line)
     return grid
 
 
@@ -230,7 +235,7 @@ def decode_page(html, section_tag=SECTION_TAG, section_class=SECTION_CLASS, titl
                 max_colspan=MAX_COLSPAN):
     """(error, sections) of one page.
 
-    error is 'unreadable' (no text), 'bad_span' or 'span_too_wide' (checked in the first
+    error is 'unreadable' (no text, or markup that can't be parsed), 'bad_span' or 'span_too_wide' (checked in the first
     table of each titled section), else None. Each section is a dict with its position,
     title (None without a title element), has_table, table_has_tr, the first-row header
     cell texts (each cell once) and the expanded grid (titled sections of a page without
@@ -238,7 +243,10 @@ def decode_page(html, section_tag=SECTION_TAG, section_class=SECTION_CLASS, titl
     """
     if html is None:
         return "unreadable", []
-    root = parse(html.replace("\r\n", "\n").replace("\r", "\n"))
+    try:
+        root = parse(html.replace("\r\n", "\n").replace("\r", "\n"))
+    except Exception:  # whatever markup the parser gives up on costs this page only
+        return "unreadable", []
     sections = []
     error = None
     for idx, cell in enumerate(e for e in root.iter() if e.tag == section_tag and has_class(e, section_class)):

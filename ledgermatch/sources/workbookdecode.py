@@ -13,7 +13,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from xml.etree import ElementTree as ET
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -87,7 +86,7 @@ def _open(content: bytes):
         rels = {r.get("Id"): (r.get("Type", ""), _resolve(base, r.get("Target")))
                 for r in ET.fromstring(z.read(rels_part)).iter("{%s}Relationship" % PKG_REL_NS)}
         sheets = [(s.get("name"), s.get("{%s}id" % REL_NS)) for s in wb.iter(_M + "sheet")]
-    except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, EOFError, ValueError, OSError) as e:
+    except Exception as e:  # damaged, encrypted or packed in an unknown way
         raise Unreadable(str(e)) from e
     return z, sheets, rels
 
@@ -155,9 +154,7 @@ def decode_workbook(content: bytes, sheet: str = DATA_SHEET):
                 next_col = col + 1
                 cells[col] = _cell_text(c, shared)
             parsed.append((r, cells))
-    except Unreadable:
-        return "unreadable", None, None, []
-    except (zipfile.BadZipFile, zlib.error, KeyError, ET.ParseError, EOFError, ValueError, IndexError, OSError):
+    except Exception:  # whatever is wrong with one workbook costs this workbook only
         return "unreadable", None, None, []
     width = max((max(c) + 1 for _, c in parsed if c), default=0)
     header_cells = next((c for r, c in parsed if r == 1), {})

@@ -5,6 +5,7 @@ and sheet validation are then done by hand and compared with the Spark queries,
 that work with DataFrame expressions, windows and aggregations.
 """
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -158,16 +159,44 @@ def test_reconcile_documents_matches_python(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     pages = _table(d, "passport_pages", ["page_id", "scope", "doc_idx", "html"])
     books = _table(d, "sizing_workbooks", ["workbook_id", "scope", "doc_idx", "content"])
-    bad = {p["scope"] for p in pages if pagedecode.decode_page(p["html"])[0]}
-    bad |= {b["scope"] for b in books if workbookdecode.decode_workbook(b["content"])[0]}
+    failed_pages = {p["scope"] for p in pages if pagedecode.decode_page(p["html"])[0]}
+    loaded, failed_books = set(), set()
     for b in books:
         error, _, header, _ = workbookdecode.decode_workbook(b["content"])
-        if not error and any(r not in [x.strip() if x is not None else None for x in header]
-                             for r in REQUIRED_SHEET_HEADERS):
-            bad.add(b["scope"])
-    assert bad
+        names = [x.strip() if x is not None else None for x in header or []]
+        (failed_books if error or any(r not in names for r in REQUIRED_SHEET_HEADERS) else loaded).add(b["scope"])
+    assert failed_books & loaded - failed_pages, "a failed workbook beside a good one must not cost the scope"
+    bad = failed_pages | (failed_books - loaded)
+    listed = DQ.left_out_scopes(spark, d).collect()
+    assert {r.scope for r in listed if r.reason == "failed_page"} == failed_pages
+    assert {r.scope for r in listed if r.reason == "no_loadable_workbook"} == failed_books - loaded
     want = sorted(report_by_hand(page_vms_by_hand(pages, _passport_aliases(d)), workbook_rows_by_hand(books), bad))
     got = sorted((r.scope, r.server_key, r.sheet_ip, r.passport_ip, r.sheet_sizing, r.passport_sizing, r.passport_source,
                   r.status, r.ip_mismatch, r.sizing_mismatch) for r in DQ.reconcile_documents(spark, d).collect())
     assert len(want) > 0
     assert got == want
+
+
+def test_json_document_per_page_and_workbook(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    pages = _table(d, "passport_pages", ["page_id", "scope", "doc_idx", "html"])
+    want = {p["page_id"]: [] for p in pages if not pagedecode.decode_page(p["html"])[0]}
+    vms = {}
+    for page_id, _, _, sec, _, group, row, component, role, name, ip, sizing in page_vms_by_hand(pages, _passport_aliases(d)):
+        groups = vms.setdefault((page_id, sec), {})
+        groups.setdefault((group, component, role), []).append((row, {"Имя сервера": name, "IP адрес": ip, "Сайзинг": sizing}))
+    for p in pages:
+        for s in pagedecode.decode_page(p["html"])[1] if p["page_id"] in want else []:
+            if s["title"] and (not s["has_table"] or s["table_has_tr"]):
+                data = [{"Наименование": c, "Роль": r, "ВМ": [v for _, v in sorted(rows, key=lambda x: x[0])]}
+                        for (_, c, r), rows in sorted(vms.get((p["page_id"], s["section_idx"]), {}).items())]
+                want[p["page_id"]].append({"Раздел": s["title"], "Данные": data})
+    got = DQ.page_json_documents(spark, d).collect()
+    assert {r.page_id: json.loads(r.body) for r in got} == want
+    assert all(r.sections == len(want[r.page_id]) and r.vms == r.body.count("Имя сервера") for r in got)
+
+    rows = {}
+    for book, _, _, row, name, sizing, ip in workbook_rows_by_hand(_table(d, "sizing_workbooks", ["workbook_id", "scope", "doc_idx", "content"])):
+        rows.setdefault(book, []).append((row, {"Имя сервера": name, "Сайзинг": sizing, "IP адрес": ip}))
+    got = {r.workbook_id: json.loads(r.body) for r in DQ.workbook_json_documents(spark, d).collect()}
+    assert {k: v for k, v in got.items() if v} == {k: [x for _, x in sorted(v, key=lambda x: x[0])] for k, v in rows.items()}

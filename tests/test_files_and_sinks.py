@@ -63,12 +63,29 @@ def test_report_and_document_sinks(spark, sf001):
     assert all(json.loads(r.value) for r in text)
 
 
-def test_export_header_labels(spark, sf001):
+def test_a_second_run_leaves_nothing_of_the_first(spark, sf001):
+    out = tempfile.mkdtemp(prefix="sink-test-")
+    rep = Q.reconcile_inventories(spark, sf001)
+    for by in (("status",), ("scope", "status")):
+        sinks.write_report(rep, f"{out}/report-{len(by)}", by=by)
+        sinks.write_report(rep.where("status = 'matched'"), f"{out}/report-{len(by)}", by=by)
+        assert {r.status for r in spark.read.parquet(f"{out}/report-{len(by)}").select("status").distinct().collect()} == {"matched"}
+    docs = spark.createDataFrame([("a", 0, "[]"), ("b", 0, "[1]")], "scope string, doc_idx int, body string")
+    sinks.write_documents(docs, f"{out}/docs")
+    sinks.write_documents(docs.where("scope = 'a'"), f"{out}/docs")
+    assert [r.value for r in spark.read.text(f"{out}/docs").collect()] == ["[]"]
+
+
+def test_export_has_a_header_for_every_document(spark, sf001):
     from ledgermatch.plans import document_queries as D
     out = tempfile.mkdtemp(prefix="export-test-")
     rows = D.export_passport_table(spark, sf001)
-    sinks.write_export(rows, f"{out}/export")
+    documents = rows.select("doc_id").distinct().unionByName(spark.createDataFrame([(-1,)], "doc_id bigint"))
+    sinks.write_export(rows, documents, f"{out}/export")
     back = spark.read.option("header", True).csv(f"{out}/export")
     assert back.columns[:6] == ["Раздел", "Наименование", "Роль", "Имя сервера", "IP адрес", "Сайзинг"]
     assert back.count() == rows.count()
+    assert [r.value for r in spark.read.text(f"{out}/export/doc_id=-1").collect()] == [",".join(back.columns[:6])]
+    sinks.write_export(rows.limit(0), documents.where("doc_id = -1"), f"{out}/export")
+    assert spark.read.text(f"{out}/export").count() == 1
     assert R.REPORT_COLUMNS[0] == "scope"

@@ -85,7 +85,7 @@ def test_report_rows_and_order(decoded):
 
 
 def test_counts_and_widths(decoded):
-    c = R.server_counts(report(decoded)).collect()[0]
+    c = R.server_counts(R.all_server_keys(*(report(decoded).where(f"status <> '{s}'") for s in ("missing_in_passport", "missing_in_sizing")))).collect()[0]
     assert (c.passport_keys, c.sizing_keys, c.total_keys) == (5, 5, 6)
     w = [r.width for r in R.report_column_widths(report(decoded)).orderBy("position").collect()]
     assert w == [34, 21, 21, 20, 20, 21]

@@ -38,6 +38,20 @@ def test_read_sizing_json_nan_null_numbers(spark):
     assert errs == [2, 3]
 
 
+def test_only_complete_arrays_of_objects_are_documents(spark):
+    """Made-up damaged documents, each next to a good one that must come through."""
+    good = '[{"Имя сервера": "NaN", "Сайзинг": "x"}]'
+    bad = ["[{'Имя сервера': 'a'}]", good + " x", good + "," + good, good + good, good[:-1], "{}", "", " ", "[1]", "[[]]", '"a"', "null", None]
+    docs = spark.createDataFrame([(0, "s", 0, good), *((i, "s", i, b) for i, b in enumerate(bad, 1))], SCHEMA)
+    none = docs.limit(0)
+    everything = set(range(1, len(bad) + 1))
+    assert {r.doc_id for r in J.json_document_errors(none, docs).collect()} == everything
+    assert {r.doc_id for r in J.json_document_errors(docs, none).collect()} == everything
+    assert [(r.server_name, r.sizing) for r in J.read_sizing_json(docs).collect()] == [("NaN", "x")]
+    nan = spark.createDataFrame([(1, "s", 0, '[{"Раздел": NaN}]')], SCHEMA)
+    assert J.json_document_errors(nan, none).count() == 1 and J.json_document_errors(none, nan).count() == 0
+
+
 def test_passport_document_round_trip(spark):
     """Nest exported rows, write them as labelled JSON, read back: same VMs in the same order."""
     rows = spark.createDataFrame([

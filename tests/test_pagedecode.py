@@ -101,3 +101,12 @@ def test_nested_sections_each_count_and_crlf():
 
 def test_unreadable_page():
     assert PD.decode_page(None) == ("unreadable", [])
+
+
+def test_odd_markup_costs_nothing_else():
+    section = '<div class="innerCell"><h3>T</h3><table><tr><td{}>a</td></tr></table></div>'
+    error, sections = PD.decode_page("<![foo[bar]]>" + section.format(""))
+    assert error is None and sections[0]["grid"] == [["a"]]
+    assert PD.decode_page(section.format(f' colspan="{"9" * 5000}"'))[0] == "span_too_wide"
+    assert PD.decode_page(section.format(f' rowspan="{"9" * 5000}"'))[1][0]["grid"] == [["a"]]
+    assert PD.decode_page(section.format(f' colspan="{"0" * 5000}1"'))[1][0]["grid"] == [["a"]]
