@@ -65,7 +65,9 @@ def drop_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS, id_col: s
             times = np.diff(first, append=len(text))
             yield pa.RecordBatch.from_arrays([pa.array(hashes[first].view(np.int64)), part.column(0).take(pa.array(text[first])), pa.array(times, pa.int32())], ["anchor", "id", "times"])
 
-    found = docs.where(F.col(id_col).isNotNull()).mapInArrow(anchors, f"anchor bigint, id {id_type}, times int")
+    # Both joins below deal the same rows by id, so the texts are shuffled once.
+    named, unnamed = docs.where(F.col(id_col).isNotNull()), docs.where(F.col(id_col).isNull())
+    found = named.mapInArrow(anchors, f"anchor bigint, id {id_type}, times int")
     repeated = found.withColumn("every", F.sum("times").over(Window.partitionBy("anchor"))).where("every > 1")
     of_doc = repeated.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
@@ -90,7 +92,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS, id_col: s
             key = np.where(later, scrambled(hashes + start.astype(np.uint64) * np.uint64(7919) + rank[text].astype(np.uint64)), hashes)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), part.column(0).take(pa.array(text)), pa.array(start, pa.int32()), pa.array(later)], ["window", "id", "start", "later"])
 
-    near = docs.join(of_doc, docs[id_col] == of_doc["id"]).select(id_col, text_col, "anchors")
+    near = named.join(of_doc, named[id_col] == of_doc["id"]).select(id_col, text_col, "anchors")
     compared = near.mapInArrow(windows, f"window bigint, id {id_type}, start int, later boolean")
     first = Window.partitionBy("window", "later").orderBy("id", "start")
     again = compared.withColumn("place", F.rank().over(first)).where("later or place > 1")
@@ -112,7 +114,8 @@ def drop_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS, id_col: s
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(kept, pa.string()), pa.array(n, pa.int64()), pa.array(gone, pa.int64())], [id_col, text_col, "n_words", "n_removed"])
 
-    marked = docs.join(removed, docs[id_col] == removed["id"], "left").select(id_col, text_col, "starts")
+    marked = named.join(removed, named[id_col] == removed["id"], "left").select(id_col, text_col, "starts")
+    marked = marked.unionByName(unnamed.withColumn("starts", F.lit(None).cast("array<int>")))
     return marked.mapInArrow(keep, f"`{id_col}` {id_type}, `{text_col}` string, n_words bigint, n_removed bigint")
 
 
