@@ -80,3 +80,24 @@ def passages(texts, items, size: int = 10) -> dict[int, tuple]:
                     found |= at
         out[i] = (len(words), len(hit), sorted(found))
     return out
+
+
+def edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def near_lines(lines: list[str], percent: int = 75) -> dict[int, int]:
+    """The first line of its group for every other line."""
+    words, group = [line.split() for line in lines], list(range(len(lines)))
+    for i, a in enumerate(words):
+        for j, b in enumerate(words[:i]):
+            longer = max(len(a), len(b))
+            if group[i] != group[j] and abs(len(a) - len(b)) * 4 <= longer and edits(a, b) * 100 <= longer * (100 - percent):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return {i: g for i, g in enumerate(group) if i != g}

@@ -1,6 +1,7 @@
 """Operators on word passages, lines and tokens against brute force and round trips."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,23 @@ def test_near_lines_of_many_kinds_keep_one(spark):
     assert found.where("kept_id = 0").count() >= 90 and found.where("doc_id = 0").isEmpty()
 
 
+def test_near_lines_are_all_found(spark):
+    """Lines of 8 to 60 words, with as many edits as the threshold allows and one more, against brute force."""
+    rnd = random.Random(3)
+    vocabulary = [letters(i) for i in range(300)]
+    lines = []
+    for n in range(8, 61):
+        base = [vocabulary[int(300 * rnd.random() ** 3)] for _ in range(n)]
+        for edits in (1, n // 4, n // 4 + 1):
+            words = list(base)
+            for i in rnd.sample(range(n), edits):
+                words[i] = rnd.choice(["", "new", rnd.choice(vocabulary)])
+            lines.append(" ".join(filter(None, words)))
+        lines.append(" ".join(base))
+    found = line_dedup.duplicate_lines(spark.createDataFrame([(0, "\n".join(lines))], "doc_id bigint, text string")).collect()
+    assert {r.line_no: r.kept_line_no for r in found} == brute.near_lines(lines)
+
+
 def test_token_counts(docs):
     from sentencepiece import SentencePieceProcessor
 
