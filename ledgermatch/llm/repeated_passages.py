@@ -85,10 +85,13 @@ def drop_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS, id_col: s
             start = at - words.offsets[text]
             # What comes again in these very texts is settled here, so a passage that is
             # everywhere reaches the task that compares its windows once a block only.
-            rank = np.argsort(np.argsort(part.column(0).to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+            # Repeated rows have equal ranks: a window is no later than itself in another copy.
+            _, rank = np.unique(part.column(0).to_numpy(zero_copy_only=False), return_inverse=True)
             order = np.lexsort((start, rank[text], hashes))
+            _, first, kind = np.unique(hashes[order], return_index=True, return_inverse=True)
+            earliest = order[first[kind]]
             later = np.zeros(len(at), bool)
-            later[order[1:]] = hashes[order][1:] == hashes[order][:-1]
+            later[order] = (rank[text[order]] != rank[text[earliest]]) | (start[order] != start[earliest])
             key = np.where(later, scrambled(hashes + start.astype(np.uint64) * np.uint64(7919) + rank[text].astype(np.uint64)), hashes)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), part.column(0).take(pa.array(text)), pa.array(start, pa.int32()), pa.array(later)], ["window", "id", "start", "later"])
 

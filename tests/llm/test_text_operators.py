@@ -48,6 +48,16 @@ def test_repeated_passages(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got} == brute.without_repeats(TEXTS)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_repeated_rows_keep_their_passages(spark, partitions):
+    text = " ".join(letters(i) for i in range(30))
+    rows = spark.createDataFrame([(2, text), (1, text), (1, text), (3, f"{text} {text}"), (3, f"{text} {text}")], "doc_id bigint, text string")
+    got = repeated_passages.drop_repeated_passages(rows.repartition(partitions)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 30), (3, 60), (3, 60)]
+    alone = repeated_passages.drop_repeated_passages(rows.where("doc_id = 3").repartition(partitions)).collect()
+    assert [(r.n_removed, r.text) for r in alone] == [(30, text)] * 2
+
+
 @pytest.mark.parametrize("at_once", [500_000, 200])
 def test_benchmark_passages(spark, docs, at_once):
     items = [(i, TEXTS[-i]) for i in range(1, 30)] + [(50, "a b"), (51, "one"), (52, ""), (53, None), (54, "É é")]
