@@ -15,7 +15,7 @@ TEXTS = brute.some_texts()
 
 
 def letters(i: int) -> str:
-    """A word of its own for each number; digits would count as equal."""
+    """A word of its own for each number."""
     return "".join("abcdefghij"[int(c)] for c in f"{i:04d}")
 
 
@@ -69,7 +69,7 @@ def test_benchmark_passages(spark, docs, at_once):
 def test_duplicate_lines(spark):
     long = ["red", "green", "blue"] * 9 + ["last"]
     near, other = " ".join([*long[:-1], "changed"]), " ".join(reversed(long))  # as many common words, in another order
-    rows = [(1, "Seen 12 times.\n\n" + " ".join(long)), (2, "seen, 99 TIMES\nnew line"), (3, None), (4, ""), (5, near + "\n---"), (6, other), (7, "new line\nNew line!\n---")]
+    rows = [(1, "Seen 12 times by all.\n\n" + " ".join(long)), (2, "seen, 99 TIMES by all\nnew line"), (3, None), (4, ""), (5, near + "\n---"), (6, other), (7, "new line\nNew line!\n---")]
     docs = spark.createDataFrame([(*r, "z", 0) for r in rows], "doc_id bigint, text string, line string, gone bigint")
     got = sorted(map(tuple, line_dedup.duplicate_lines(docs).collect()))
     assert got == [(2, 0, 1, 0), (5, 0, 1, 2), (7, 0, 2, 1), (7, 1, 2, 1)]
@@ -78,6 +78,13 @@ def test_duplicate_lines(spark):
     assert {r.doc_id: r.text for r in left.collect()} == dict(rows) | {2: "new line", 5: "---", 7: "---"}
 
 
+def test_lines_of_other_numbers_stay(spark):
+    """Made-up table rows: numbers count as words, so only the last row is near another one."""
+    rows = [(1, "Population 12345\n10 20 30 40"), (2, "Population 98765\n11 21 31 41"), (3, "Population 12,345\n10 20 30 49")]
+    found = line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [tuple(r) for r in found.collect()] == [(3, 1, 1, 1)]
+
+
 def test_near_lines_of_many_kinds_keep_one(spark):
     """A large group of lines, each a word away from the first, leaves one line."""
     base = [letters(i) for i in range(120)]
