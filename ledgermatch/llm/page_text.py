@@ -23,7 +23,7 @@ CLUTTER = frozenset(
     "script select style svg template textarea title video".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words of class, id and role attributes that mark clutter.
+# Words of class, id and role attributes that mark clutter; class and id also name layouts ("has-sidebar").
 CLUTTER_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs byline comment comments complementary "
     "consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal nav navbar navigation "
@@ -41,13 +41,20 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 class Node:
     """One block element, with the points and the amount of text below it."""
 
-    __slots__ = ("tag", "parent", "clutter", "points", "chars", "link_chars", "links")
+    __slots__ = ("tag", "parent", "clutter", "named", "points", "chars", "link_chars", "links")
 
-    def __init__(self, tag: str, parent: Node | None, clutter: bool):
-        self.tag, self.parent, self.clutter = tag, parent, clutter
+    def __init__(self, tag: str, parent: Node | None, clutter: bool, named: bool = False):
+        self.tag, self.parent, self.clutter, self.named = tag, parent, clutter, named
         self.points = 0.0
         self.chars = self.link_chars = self.links = 0
 
+    def path(self) -> Iterator[Node]:
+        """The element and all around it."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
     @property
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
@@ -71,6 +78,8 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
         self.end_line()
+        if any(node.named for node in self.nodes):
+            self.drop_named()
 
     def parse_html_declaration(self, i: int) -> int:
         """Browsers read a marked section as a comment, whatever its keyword."""
@@ -115,7 +124,7 @@ class PageTree(HTMLParser):
                     self.leave(SIBLINGS[tag], frozenset({"ul", "ol", "dl", "table"}))
                 self.end_line()
             if tag not in VOID and tag not in ("html", "body"):
-                self.at = Node(tag, self.at, self.at.clutter or self.is_clutter(tag, dict(attrs)))
+                self.at = Node(tag, self.at, self.at.clutter or self.is_clutter(tag, dict(attrs)), self.is_named(tag, dict(attrs)))
                 self.nodes.append(self.at)
                 self.open[tag] += 1
 
@@ -127,8 +136,38 @@ class PageTree(HTMLParser):
         if tag in ("article", "main"):
             names = attrs.get("class") or ""
             return "comment" in names.lower().split()
-        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        return any(w.lower() in CLUTTER_NAMES for w in NAME_WORDS.findall(names))
+        return self.has_clutter_word(attrs.get("role"))
+
+    def is_named(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        """Whether class or id speak of clutter."""
+        return tag not in ("article", "main", "header") and (self.has_clutter_word(attrs.get("class")) or self.has_clutter_word(attrs.get("id")))
+
+    @staticmethod
+    def has_clutter_word(names: str | None) -> bool:
+        return any(w.lower() in CLUTTER_NAMES for w in NAME_WORDS.findall(names or ""))
+
+    def drop_named(self) -> None:
+        """Make clutter of what is named so, but not of what surrounds the article.
+
+        That is the largest article element in the largest main element, or the one of
+        these that there is. An element in it with over half of the page's text stays too.
+        """
+        size = {node: node.chars - node.link_chars for node in self.nodes}
+        for node in reversed(self.nodes[1:]):
+            size[node.parent] += size[node]
+        article = self.root
+        for tag in ("main", "article"):
+            found = (n for n in self.nodes if n.tag == tag and not n.clutter and size[n] and article in n.path())
+            article = max(found, key=size.get, default=article)
+        around, inside = set(article.path()), {article}
+        for node in self.nodes[1:]:  # parents first
+            if node.parent in inside:
+                inside.add(node)
+            stays = node in around or node in inside and size[node] * 2 > size[self.root]
+            node.clutter = node.clutter or node.parent.clutter or node.named and not stays
+            if node.clutter:
+                node.chars = node.link_chars = node.links = 0
+        self.lines = [(node, line) for node, line in self.lines if not node.clutter]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash

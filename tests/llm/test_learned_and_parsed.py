@@ -111,6 +111,21 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{}</article><div class='sidebar'><p>Other</p></div></div>",
+    "<div id='no-sidebar'><main>{}</main></div><div class='related'><article><p>Other</p></article></div>",
+    "<main><div class='no-sidebar'>{}</div><div class='share'><p>Other</p></div></main>",
+    "<div class='with-ads'>{}<div class='ads'><p>Other</p></div></div>",
+])
+def test_layout_names_keep_the_article(page):
+    lines = ["The first paragraph, which is long enough.", "The second one, which ends the article."]
+    assert main_text(page.format("".join(f"<p>{line}</p>" for line in lines))) == "\n".join(lines)
+
+
+def test_long_comments_are_not_the_article():
+    assert main_text(f"<main><article><p>Short text.</p></article><div class='comments'>{'<p>A long, long comment.</p>' * 9}</div></main>") == "Short text."
+
+
 def test_extract_text_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (1, None, "old"), (None, "<p>x</p>", None)], "page_id bigint, html string, text string")
     assert sorted(r.text for r in extract_text(pages).collect()) == ["", "", "x"]
