@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import uuid
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,11 +77,18 @@ def scratch_scope(spark: SparkSession, job: str):
         yield root
     finally:
         _scratch.roots.pop()
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(root)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            fs.delete(path, True)
+        _remove(spark, root)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
+# The fresh folder that each table of ``materialize`` was written to.
+_folders: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
@@ -93,4 +101,17 @@ def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
     """
     path = work_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the written copies of tables that ``materialize`` returned, once nothing reads them any more.
+
+    Any other DataFrame, and one already discarded, is left alone.
+    """
+    for table in tables:
+        folder = _folders.pop(table, None)
+        if folder:
+            _remove(table.sparkSession, folder)
