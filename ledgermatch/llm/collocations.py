@@ -26,6 +26,8 @@ _IS_BREAK = ~word_bytes(BREAKS)
 # Size of the table that is sent to all tasks to tell which short phrases are frequent (in bits).
 MARKS = 1 << 27
 PAGE = 32768
+# Phrases of up to so many words are counted by their hashes first, each size in a pass over the texts.
+MARKED_WORDS = 3
 # Hashes, and phrases, that a task holds before it passes some on.
 HELD_HASHES = 4_000_000
 HELD_PHRASES = 400_000
@@ -119,14 +121,36 @@ class _Block:
         at = at[whole]
         return at, scrambled(hashes[whole] + self.seed[at])
 
+    def candidates(self, table: np.ndarray | None, known: int, sizes: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size, phrases that may be frequent: their first words and hashes.
+
+        ``table`` marks the frequent phrases of up to ``known`` words. A longer one can only
+        be frequent if all of its parts of that size are.
+        """
+        if known:
+            at, hashes = self.hashes(known)
+            begins = np.zeros(len(self.language) + 1, bool)
+            begins[at[_is_marked(table, hashes)]] = True
+        for size in sizes:
+            at, hashes = self.hashes(size)
+            if known:
+                chosen = _is_marked(table, hashes) if size <= known else np.all([begins[at + i] for i in range(size - known + 1)], 0)
+                at, hashes = at[chosen], hashes[chosen]
+            yield size, at, hashes
+
     def phrase(self, at: int, size: int) -> bytes:
         return b" ".join(self.words.data[self.words.starts[at] : self.words.ends[at + size - 1]].lower().split())
 
 
-def _mark_frequent(texts: DataFrame, least: int, default: str) -> Broadcast:
-    """A table of fixed size that says for a word's or a pair's hash whether it may occur ``least`` times.
+def _is_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & np.uint64(MARKS - 1)
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _mark_frequent(texts: DataFrame, least: int, default: str, known: int, marks: Broadcast | None) -> Broadcast:
+    """Mark phrases of ``known`` + 1 words that occur ``least`` times, in a table of fixed size, by their hashes.
 
-    It never misses a frequent one. A longer phrase can only be frequent if all its pairs are.
+    It never misses a frequent one. ``marks`` are those of shorter phrases; they stay.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,11 +164,10 @@ def _mark_frequent(texts: DataFrame, least: int, default: str) -> Broadcast:
 
         for part, own in text_blocks(batches):
             block = _Block(part.column(0).to_pylist(), own, default)
-            for words in (1, 2):
-                keys, counts = np.unique(block.hashes(words)[1], return_counts=True)
-                if len(keys):
-                    held.append((keys, counts))
-                    size += len(keys)
+            for _, _, hashes in block.candidates(marks and marks.value, known, (known + 1,)):
+                if len(hashes):
+                    held.append(np.unique(hashes, return_counts=True))
+                    size += len(held[-1][0])
             if size > HELD_HASHES:
                 yield total()
                 held, size = [], 0
@@ -154,23 +177,20 @@ def _mark_frequent(texts: DataFrame, least: int, default: str) -> Broadcast:
     frequent = texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     bit = F.pmod("key", F.lit(MARKS))
     pages = frequent.groupBy(F.floor(bit / PAGE).alias("page")).agg(F.bitmap_construct_agg(bit % PAGE).alias("bits")).toArrow()
-    table = np.zeros((MARKS // PAGE, PAGE // 8), np.uint8)
+    table = np.zeros((MARKS // PAGE, PAGE // 8), np.uint8) if marks is None else marks.value.reshape(-1, PAGE // 8).copy()
     for page, bits in zip(pages["page"].to_pylist(), pages["bits"].to_pylist(), strict=True):
-        table[page] = np.frombuffer(bits, np.uint8)
+        table[page] |= np.frombuffer(bits, np.uint8)
     return texts.sparkSession.sparkContext.broadcast(table.ravel())
 
 
-def _is_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & np.uint64(MARKS - 1)
-    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = LEAST_COUNT, default: str = "und", held: int = HELD_PHRASES) -> DataFrame:
     """Count all phrases of ``texts`` (language, text) that occur ``least`` times in their language.
 
     Returns ``lang``, ``phrase`` and ``n``, with an empty phrase for the number of all words.
     """
-    marks = _mark_frequent(texts, least, default)
+    marks = None
+    for known in range(MARKED_WORDS):
+        marks = _mark_frequent(texts, least, default, known, marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # In the trie, a phrase starts with the number of its language.
@@ -192,17 +212,9 @@ def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = L
             begins = [b"%d/" % numbers.setdefault(name, len(numbers)) for name in block.names]
             for begin, n in zip(begins, np.bincount(block.language, minlength=len(begins)).tolist(), strict=True):
                 trie.add(begin, n)
-            pairs = np.zeros(len(block.language) + most_words, bool)
-            for size in range(1, most_words + 1):
-                at, hashes = block.hashes(size)
-                if size <= 2:
-                    marked = _is_marked(table, hashes)
-                    if size == 2:
-                        pairs[at[marked]] = True
-                else:
-                    marked = np.all([pairs[at + i] for i in range(size - 1)], 0)
-                _, first, counts = np.unique(hashes[marked], return_index=True, return_counts=True)
-                places = at[marked][first]
+            for size, at, hashes in block.candidates(table, MARKED_WORDS, tuple(range(1, most_words + 1))):
+                _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                places = at[first]
                 for place, language, n in zip(places.tolist(), block.language[places].tolist(), counts.tolist(), strict=True):
                     trie.add(begins[language] + block.phrase(place, size), n)
             if trie.is_full():
