@@ -40,8 +40,8 @@ def full_outer_match(passport: DataFrame, sizing: DataFrame) -> DataFrame:
     )
 
 
-def report(matched: DataFrame, null_text: str = DEFAULT_NULL_TEXT) -> DataFrame:
-    """Classify the output of full_outer_match into report rows.
+def report(matched: DataFrame, null_text: str = DEFAULT_NULL_TEXT, carry=()) -> DataFrame:
+    """Classify the output of full_outer_match into report rows, with its columns ``carry`` unchanged.
 
     Shown values are raw ('' for an absent side or a missing sheet value). On keys
     present on both sides each field is compared as stripped, case-sensitive text, a
@@ -71,6 +71,7 @@ def report(matched: DataFrame, null_text: str = DEFAULT_NULL_TEXT) -> DataFrame:
         F.array_compact(F.array(F.when(ip_mm, F.lit("ip")), F.when(sz_mm, F.lit("sizing")))).alias("mismatched_fields"),
         color.alias("row_color"),
         F.col("p_section").alias("_section"),
+        *carry,
     )
 
 

@@ -34,12 +34,12 @@ def _srows(spark: SparkSession, d: str) -> DataFrame:
 _STRIP_RE = r"\A" + WS + r"+|" + WS + r"+\z"
 
 
-def _strip_sql(x: str) -> str:
+def strip_sql(x: str) -> str:
     return f"regexp_replace({x}, '{_STRIP_RE}', '', 'g')"
 
 
-def _key_sql(x: str) -> str:
-    return f"lower({_strip_sql(x)})"
+def key_sql(x: str) -> str:
+    return f"lower({strip_sql(x)})"
 
 
 def _lit_sql(s: str) -> str:
@@ -90,7 +90,7 @@ GROUP BY s.scope, s.doc_idx, s.section_idx, s.section
 
 DEDUP_PASSPORT_SQL = f"""
 SELECT scope, server_key, server_name, ip, sizing, section, component, role, doc_idx, section_idx, group_idx, row_idx
-FROM (SELECT *, {_key_sql('server_name')} AS server_key FROM ({PASSPORT_VMS_SQL}) v) k
+FROM (SELECT *, {key_sql('server_name')} AS server_key FROM ({PASSPORT_VMS_SQL}) v) k
 WHERE server_key <> ''
 QUALIFY row_number() OVER (PARTITION BY scope, server_key
                            ORDER BY doc_idx DESC, section_idx DESC, group_idx DESC, row_idx DESC) = 1
@@ -106,7 +106,7 @@ SELECT row_id, scope, doc_idx, row_idx, server_name, sizing, ip FROM (
     SELECT row_id, scope, doc_idx, row_idx,
       cells[list_position(h, {_NAME_H})] AS n, cells[list_position(h, {_SIZING_H})] AS s,
       cells[list_position(h, {_IP_H})] AS i
-    FROM (SELECT *, list_transform(header, lambda x: {_strip_sql('x')}) AS h FROM sheet_rows) t
+    FROM (SELECT *, list_transform(header, lambda x: {strip_sql('x')}) AS h FROM sheet_rows) t
     WHERE list_contains(h, {_NAME_H}) AND list_contains(h, {_SIZING_H}) AND list_contains(h, {_IP_H})) v) c
 WHERE server_name IS NOT NULL
 """
@@ -114,7 +114,7 @@ WHERE server_name IS NOT NULL
 SHEET_VALIDATION_ERRORS_SQL = f"""
 SELECT scope, doc_idx, missing_columns, count(*)::BIGINT AS n_rows FROM (
   SELECT scope, doc_idx,
-    list_filter([{_NAME_H}, {_SIZING_H}, {_IP_H}], lambda r: NOT list_contains(list_transform(header, lambda x: {_strip_sql('x')}), r))
+    list_filter([{_NAME_H}, {_SIZING_H}, {_IP_H}], lambda r: NOT list_contains(list_transform(header, lambda x: {strip_sql('x')}), r))
       AS missing_columns
   FROM sheet_rows) t
 WHERE len(missing_columns) > 0
@@ -123,7 +123,7 @@ GROUP BY scope, doc_idx, missing_columns
 
 DEDUP_SIZING_SQL = f"""
 SELECT scope, server_key, server_name, sizing, ip, doc_idx, row_idx
-FROM (SELECT *, {_key_sql('server_name')} AS server_key FROM ({CONFORM_SHEET_ROWS_SQL}) c) k
+FROM (SELECT *, {key_sql('server_name')} AS server_key FROM ({CONFORM_SHEET_ROWS_SQL}) c) k
 WHERE server_key <> ''
 QUALIFY row_number() OVER (PARTITION BY scope, server_key ORDER BY doc_idx DESC, row_idx DESC) = 1
 """
@@ -144,8 +144,8 @@ SELECT scope, server_key,
   p_section
 FROM (
   SELECT *,
-    coalesce(p_in AND s_in AND {_strip_sql(f'coalesce(s_ip, {nt})')} <> {_strip_sql('p_ip')}, false) AS ipm,
-    coalesce(p_in AND s_in AND {_strip_sql(f'coalesce(s_sizing, {nt})')} <> {_strip_sql('p_sizing')}, false) AS szm
+    coalesce(p_in AND s_in AND {strip_sql(f'coalesce(s_ip, {nt})')} <> {strip_sql('p_ip')}, false) AS ipm,
+    coalesce(p_in AND s_in AND {strip_sql(f'coalesce(s_sizing, {nt})')} <> {strip_sql('p_sizing')}, false) AS szm
   FROM (
     SELECT coalesce(p.scope, s.scope) AS scope, coalesce(p.server_key, s.server_key) AS server_key,
       p.ip AS p_ip, p.sizing AS p_sizing, p.section AS p_section, s.ip AS s_ip, s.sizing AS s_sizing,
@@ -164,9 +164,9 @@ RECONCILE_AS_OF_SQL = RECONCILE_INVENTORIES_SQL
 
 ALL_SERVER_KEYS_SQL = f"""
 SELECT scope, server_key, bool_or(p) AS in_passport, bool_or(s) AS in_sizing FROM (
-  SELECT scope, {_key_sql('server_name')} AS server_key, true AS p, false AS s FROM ({PASSPORT_VMS_SQL}) v
+  SELECT scope, {key_sql('server_name')} AS server_key, true AS p, false AS s FROM ({PASSPORT_VMS_SQL}) v
   UNION ALL
-  SELECT scope, {_key_sql('server_name')}, false, true FROM ({CONFORM_SHEET_ROWS_SQL}) c) u
+  SELECT scope, {key_sql('server_name')}, false, true FROM ({CONFORM_SHEET_ROWS_SQL}) c) u
 WHERE server_key <> ''
 GROUP BY scope, server_key
 """
@@ -254,14 +254,14 @@ WHERE (CASE WHEN f.field = 'ip' THEN s.ip ELSE s.sizing END) IS NOT NULL
 DUPLICATE_PASSPORT_SERVERS_SQL = f"""
 SELECT scope, server_key, count(*)::BIGINT AS occurrences, count(DISTINCT doc_idx)::BIGINT AS n_docs,
   count(DISTINCT (doc_idx, section_idx))::BIGINT AS n_sections, count(DISTINCT ip)::BIGINT AS distinct_ips
-FROM (SELECT DISTINCT scope, {_key_sql('server_name')} AS server_key, doc_idx, section_idx, row_idx, {_strip_sql('ip')} AS ip
+FROM (SELECT DISTINCT scope, {key_sql('server_name')} AS server_key, doc_idx, section_idx, row_idx, {strip_sql('ip')} AS ip
       FROM ({PASSPORT_VMS_SQL}) v) d
 WHERE server_key <> '' GROUP BY scope, server_key HAVING count(*) > 1
 """
 DUPLICATE_SIZING_SERVERS_SQL = f"""
 SELECT scope, server_key, count(*)::BIGINT AS occurrences, count(DISTINCT doc_idx)::BIGINT AS n_docs,
   count(DISTINCT sizing)::BIGINT AS distinct_sizings
-FROM (SELECT DISTINCT scope, {_key_sql('server_name')} AS server_key, doc_idx, row_idx, {_strip_sql('sizing')} AS sizing
+FROM (SELECT DISTINCT scope, {key_sql('server_name')} AS server_key, doc_idx, row_idx, {strip_sql('sizing')} AS sizing
       FROM ({CONFORM_SHEET_ROWS_SQL}) c) d
 WHERE server_key <> '' GROUP BY scope, server_key HAVING count(*) > 1
 """
@@ -274,7 +274,7 @@ FROM sheet_rows GROUP BY scope, doc_idx, row_idx HAVING count(*) > 1
 """
 IP_CONFLICTS_SQL = f"""
 SELECT scope, ip_key, count(DISTINCT server_key)::BIGINT AS n_servers, list_sort(list(DISTINCT server_key)) AS server_keys
-FROM (SELECT scope, server_key, {_strip_sql('ip')} AS ip_key FROM ({DEDUP_PASSPORT_SQL}) w) t
+FROM (SELECT scope, server_key, {strip_sql('ip')} AS ip_key FROM ({DEDUP_PASSPORT_SQL}) w) t
 WHERE ip_key <> '' GROUP BY scope, ip_key HAVING count(DISTINCT server_key) >= 2
 """
 SERVERS_IN_MANY_SCOPES_SQL = f"""
@@ -283,16 +283,16 @@ FROM ({DEDUP_PASSPORT_SQL}) w GROUP BY server_key HAVING count(DISTINCT scope) >
 """
 BLANK_FIELD_AUDIT_SQL = f"""
 SELECT scope, side, count(*)::BIGINT AS records,
-  count(*) FILTER (WHERE ip IS NULL OR {_strip_sql('ip')} = '')::BIGINT AS blank_ip,
-  count(*) FILTER (WHERE sizing IS NULL OR {_strip_sql('sizing')} = '')::BIGINT AS blank_sizing
+  count(*) FILTER (WHERE ip IS NULL OR {strip_sql('ip')} = '')::BIGINT AS blank_ip,
+  count(*) FILTER (WHERE sizing IS NULL OR {strip_sql('sizing')} = '')::BIGINT AS blank_sizing
 FROM (SELECT scope, 'passport' AS side, ip, sizing FROM ({DEDUP_PASSPORT_SQL}) p
       UNION ALL SELECT scope, 'sizing', ip, sizing FROM ({DEDUP_SIZING_SQL}) s) t
 GROUP BY scope, side
 """
 SIZING_VALUE_DISTRIBUTION_SQL = f"""
 SELECT side, sizing_value, count(*)::BIGINT AS servers
-FROM (SELECT 'passport' AS side, {_strip_sql('sizing')} AS sizing_value FROM ({DEDUP_PASSPORT_SQL}) p
-      UNION ALL SELECT 'sizing', {_strip_sql('sizing')} FROM ({DEDUP_SIZING_SQL}) s) t
+FROM (SELECT 'passport' AS side, {strip_sql('sizing')} AS sizing_value FROM ({DEDUP_PASSPORT_SQL}) p
+      UNION ALL SELECT 'sizing', {strip_sql('sizing')} FROM ({DEDUP_SIZING_SQL}) s) t
 GROUP BY side, sizing_value
 """
 FRESHNESS_GAP_BY_SCOPE_SQL = """
@@ -307,7 +307,7 @@ SELECT scope, doc_idx, field, count(*) FILTER (WHERE v IS NULL)::BIGINT AS null_
 FROM (
   SELECT scope, doc_idx, unnest(['server_name', 'sizing', 'ip']) AS field,
     unnest([cells[list_position(h, {_NAME_H})], cells[list_position(h, {_SIZING_H})], cells[list_position(h, {_IP_H})]]) AS v
-  FROM (SELECT *, list_transform(header, lambda x: {_strip_sql('x')}) AS h FROM sheet_rows) t
+  FROM (SELECT *, list_transform(header, lambda x: {strip_sql('x')}) AS h FROM sheet_rows) t
   WHERE list_contains(h, {_NAME_H}) AND list_contains(h, {_SIZING_H}) AND list_contains(h, {_IP_H})) u
 GROUP BY scope, doc_idx, field
 """
@@ -316,7 +316,7 @@ SELECT header, count(*)::BIGINT AS sheets, count(*) FILTER (WHERE n >= 2)::BIGIN
   header IN ({_NAME_H}, {_SIZING_H}, {_IP_H}) AS required
 FROM (
   SELECT scope, doc_idx, header, count(*) AS n FROM (
-    SELECT scope, doc_idx, unnest(list_transform(h, lambda x: {_strip_sql('x')})) AS header
+    SELECT scope, doc_idx, unnest(list_transform(h, lambda x: {strip_sql('x')})) AS header
     FROM (SELECT scope, doc_idx, any_value(header) AS h FROM sheet_rows GROUP BY scope, doc_idx) s) e
   GROUP BY scope, doc_idx, header) c
 GROUP BY header
@@ -338,7 +338,7 @@ SELECT scope, server_key,
   coalesce(list_sort(list(DISTINCT server_name) FILTER (WHERE side = 'p')), []::VARCHAR[]) AS passport_names,
   coalesce(list_sort(list(DISTINCT server_name) FILTER (WHERE side = 's')), []::VARCHAR[]) AS sheet_names,
   CAST(count(DISTINCT server_name) AS INTEGER) AS n_variants
-FROM (SELECT scope, server_name, side, {_key_sql('server_name')} AS server_key FROM (
+FROM (SELECT scope, server_name, side, {key_sql('server_name')} AS server_key FROM (
         SELECT scope, server_name, 'p' AS side FROM ({PASSPORT_VMS_SQL}) v
         UNION ALL SELECT scope, server_name, 's' FROM ({CONFORM_SHEET_ROWS_SQL}) c) u) k
 WHERE server_key <> '' GROUP BY scope, server_key
@@ -361,13 +361,13 @@ WHERE NOT EXISTS (SELECT 1 FROM k k2 WHERE k2.scope = c.scope AND k2.doc_idx = c
 
 
 PASSPORT_VERSION_DIFF_SQL = _version_diff_sql(
-    f"SELECT DISTINCT scope, doc_idx, {_key_sql('server_name')} AS server_key FROM ({PASSPORT_VMS_SQL}) v "
-    f"WHERE {_key_sql('server_name')} <> ''",
+    f"SELECT DISTINCT scope, doc_idx, {key_sql('server_name')} AS server_key FROM ({PASSPORT_VMS_SQL}) v "
+    f"WHERE {key_sql('server_name')} <> ''",
     "SELECT DISTINCT scope, doc_idx FROM passport_rows")
 SIZING_VERSION_DIFF_SQL = _version_diff_sql(
-    f"SELECT DISTINCT scope, doc_idx, {_key_sql('server_name')} AS server_key FROM ({CONFORM_SHEET_ROWS_SQL}) c "
-    f"WHERE {_key_sql('server_name')} <> ''",
-    f"SELECT DISTINCT scope, doc_idx FROM (SELECT *, list_transform(header, lambda x: {_strip_sql('x')}) AS h FROM sheet_rows) t "
+    f"SELECT DISTINCT scope, doc_idx, {key_sql('server_name')} AS server_key FROM ({CONFORM_SHEET_ROWS_SQL}) c "
+    f"WHERE {key_sql('server_name')} <> ''",
+    f"SELECT DISTINCT scope, doc_idx FROM (SELECT *, list_transform(header, lambda x: {strip_sql('x')}) AS h FROM sheet_rows) t "
     f"WHERE list_contains(h, {_NAME_H}) AND list_contains(h, {_SIZING_H}) AND list_contains(h, {_IP_H})")
 
 

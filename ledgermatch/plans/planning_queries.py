@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import strip
 from ledgermatch.plans import inventory as I
-from ledgermatch.plans.inventory_queries import DEDUP_PASSPORT_SQL, DEDUP_SIZING_SQL, RECONCILE_INVENTORIES_SQL, _strip_sql
+from ledgermatch.plans.inventory_queries import DEDUP_PASSPORT_SQL, DEDUP_SIZING_SQL, RECONCILE_INVENTORIES_SQL, strip_sql
 from ledgermatch.sources.tables import read_table
 
 CAPACITIES = ("cpu", "ram", "system_disk", "app_disk")
@@ -48,7 +48,7 @@ CAPACITY_BY_SCOPE_SQL = f"""
 WITH stated AS (
   SELECT scope, 'passport' AS side, sizing FROM ({DEDUP_PASSPORT_SQL}) p
   UNION ALL SELECT scope, 'sizing', sizing FROM ({DEDUP_SIZING_SQL}) s),
-parts AS (SELECT scope, side, list_transform(string_split(sizing, '/'), lambda x: {_strip_sql('x')}) AS p FROM stated),
+parts AS (SELECT scope, side, list_transform(string_split(sizing, '/'), lambda x: {strip_sql('x')}) AS p FROM stated),
 readable AS (
   SELECT scope, side, len(p) = 4 AND regexp_full_match(p[1], '[0-9]{{1,9}}')
     AND len(list_filter(p[2:4], lambda x: regexp_full_match(x, '[0-9]{{1,9}}\\s*([Gg][Bb])?'))) = 3 AS ok,
@@ -61,8 +61,8 @@ FROM readable GROUP BY scope, side
 
 PROBABLE_RENAMES_SQL = f"""
 WITH r AS (SELECT * FROM ({RECONCILE_INVENTORIES_SQL}) t),
-p AS (SELECT scope, server_key, {_strip_sql('passport_ip')} AS ip, split_part(server_key, '.', 1) AS host FROM r WHERE status = 'missing_in_sizing'),
-s AS (SELECT scope, server_key, {_strip_sql('sheet_ip')} AS ip, split_part(server_key, '.', 1) AS host FROM r WHERE status = 'missing_in_passport'),
+p AS (SELECT scope, server_key, {strip_sql('passport_ip')} AS ip, split_part(server_key, '.', 1) AS host FROM r WHERE status = 'missing_in_sizing'),
+s AS (SELECT scope, server_key, {strip_sql('sheet_ip')} AS ip, split_part(server_key, '.', 1) AS host FROM r WHERE status = 'missing_in_passport'),
 pc AS (SELECT *, count(*) OVER (PARTITION BY scope, ip) AS n_ip, count(*) OVER (PARTITION BY scope, host) AS n_host FROM p),
 sc AS (SELECT *, count(*) OVER (PARTITION BY scope, ip) AS n_ip, count(*) OVER (PARTITION BY scope, host) AS n_host FROM s)
 SELECT pc.scope, pc.server_key AS passport_key, sc.server_key AS sheet_key,

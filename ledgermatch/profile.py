@@ -28,8 +28,9 @@ NAME_LABEL = "Имя сервера"
 IP_LABEL = "IP адрес"
 SIZING_LABEL = "Сайзинг"
 
-# Prefix of the provenance label of a passport record.
+# Provenance labels: the prefix of a passport record's, before its section's title, and a sheet record's.
 SECTION_SOURCE_PREFIX = "Раздел: "
+SHEET_SOURCE = "Excel файл"
 
 # Required sizing-sheet headers (after stripping), in the order errors name them.
 SHEET_NAME_HEADER = "Имя сервера"
