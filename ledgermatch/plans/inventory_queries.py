@@ -18,6 +18,8 @@ from ledgermatch.operators import reconcile as R
 from ledgermatch.operators import sizing as S
 from ledgermatch.plans import inventory as I
 from ledgermatch.profile import NA_TOKENS, REQUIRED_SHEET_HEADERS, WS
+from ledgermatch.session import work_dir
+from ledgermatch.sources.sinks import read_scope_reports, write_scope_reports
 from ledgermatch.sources.tables import read_table
 
 
@@ -219,6 +221,11 @@ SELECT scope, server_key, status,
   CAST(row_number() OVER (PARTITION BY scope ORDER BY status_rank, server_key) AS INTEGER) AS position
 FROM ({RECONCILE_INVENTORIES_SQL}) r
 """
+REPORT_BY_SCOPE_EXPORT_SQL = f"""
+SELECT scope, status, CAST(row_number() OVER (PARTITION BY scope, status ORDER BY server_key) AS INTEGER) AS line,
+  server_key, sheet_ip, passport_ip, sheet_sizing, passport_sizing, passport_source
+FROM ({RECONCILE_INVENTORIES_SQL}) r
+"""
 FULL_OUTER_MATCH_SQL = f"""
 SELECT coalesce(p.scope, s.scope) AS scope, coalesce(p.server_key, s.server_key) AS server_key,
   p.server_name AS p_server_name, p.ip AS p_ip, p.sizing AS p_sizing, p.section AS p_section,
@@ -485,6 +492,13 @@ def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ordered_report(reconcile_inventories(spark, data_dir))
 
 
+def report_by_scope_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as one text file for each system and status; returns what the files hold."""
+    path = work_dir(spark, "report_by_scope_export")
+    write_scope_reports(reconcile_inventories(spark, data_dir), path)
+    return read_scope_reports(spark, path)
+
+
 def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.report_column_widths(reconcile_inventories(spark, data_dir))
 

@@ -62,8 +62,8 @@ def upsert_sizing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     w = work_dir(spark, "upsert_sizing_inventory")
     rows = read_table(spark, data_dir, "sheet_rows")
     for period in U.export_batches(rows, "quarter"):
-        U.merge_sizing_batch(spark, U.in_batch(rows, period, "quarter"), f"{w}/inventory")
-    return U.read_inventory(spark, f"{w}/inventory", U.SIZING_COLUMNS)
+        U.merge_sizing_batch(spark, U.in_batch(rows, period, "quarter"), w)
+    return U.read_inventory(spark, w, U.SIZING_COLUMNS)
 
 
 # After every batch has arrived, each job's table equals a batch query over the whole input.

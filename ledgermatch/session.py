@@ -77,10 +77,10 @@ def scratch_scope(spark: SparkSession, job: str):
         yield root
     finally:
         _scratch.roots.pop()
-        _remove(spark, root)
+        remove_folder(spark, root)
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
+def remove_folder(spark: SparkSession, folder: str) -> None:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(path):
@@ -114,4 +114,4 @@ def discard(*tables: DataFrame) -> None:
     for table in tables:
         folder = _folders.pop(table, None)
         if folder:
-            _remove(table.sparkSession, folder)
+            remove_folder(table.sparkSession, folder)

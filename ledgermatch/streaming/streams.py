@@ -7,9 +7,9 @@ be stopped and restarted (or lose executors) without losing or duplicating rows:
   appends straight to Parquet file sinks, which commit exactly once per micro-batch.
 * ``page_ingest`` decodes whole pages inside ``foreachBatch`` and writes each batch to
   its own ``batch_id`` partition with overwrite, so a replayed batch replaces itself.
-* ``reconcile_scopes`` appends each batch's raw rows the same way, then recomputes the
-  report of the scopes the batch touched and replaces those scopes' partitions of the
-  report table (dynamic partition overwrite).
+* ``reconcile_scopes`` merges each batch into the keyed inventories of both sides, which
+  last between batches, and replaces the report rows of the scopes that the batch touched
+  (dynamic partition overwrite). A scope's earlier rows are never read again.
 """
 
 from __future__ import annotations
@@ -22,12 +22,11 @@ from ledgermatch.operators import reconcile as R
 from ledgermatch.operators import sizing as S
 from ledgermatch.session import scratch_scope
 from ledgermatch.sources import pages as PG
-from ledgermatch.streaming.upserts import scope_bucket
+from ledgermatch.streaming import upserts as U
 
 SHEET_ROW_COLUMNS = ("row_id", "scope", "doc_idx", "row_idx", "header", "cells", "exported_at")
 PASSPORT_ROW_COLUMNS = ("row_id", "scope", "doc_idx", "section_idx", "section", "row_idx", "component", "role",
                         "server_name", "ip", "sizing", "exported_at")
-BUCKETS = 64
 
 
 def _run(writer, trigger_once: bool):
@@ -112,26 +111,24 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
     both = _tagged(p.select(*PASSPORT_ROW_COLUMNS), "passport").unionByName(
         _tagged(s.select(*SHEET_ROW_COLUMNS), "sheet"))
 
-    def run_batch(batch: DataFrame, batch_id: int):
-        staged = batch.withColumn("scope_bucket", scope_bucket(BUCKETS)).withColumn("batch_id", F.lit(batch_id))
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("scope_bucket", "batch_id").parquet(f"{out}/rows")
-        touched = [r[0] for r in staged.select("scope_bucket").distinct().collect()]
-        if not touched:
-            return
-        scopes = staged.select("scope").distinct()
-        seen = spark.read.parquet(f"{out}/rows").where(F.col("scope_bucket").isin(touched)) \
-            .join(scopes, "scope", "left_semi")
-        prows = seen.where(F.col("kind") == "passport").select(*PASSPORT_ROW_COLUMNS)
-        srows = seen.where(F.col("kind") == "sheet").select(*SHEET_ROW_COLUMNS)
-        rep = R.reconcile(P.dedup_passport(prows), S.dedup_sizing(S.conform_sheet_rows(srows)))
+    def run_batch(batch: DataFrame):
+        prows = batch.where(F.col("kind") == "passport").select(*PASSPORT_ROW_COLUMNS)
+        srows = batch.where(F.col("kind") == "sheet").select(*SHEET_ROW_COLUMNS)
+        if not prows.isEmpty():
+            U.merge_passport_batch(spark, prows, f"{out}/passport")
+        if not srows.isEmpty():
+            U.merge_sizing_batch(spark, srows, f"{out}/sizing")
+        scopes = batch.select("scope").distinct()
+        passport = U.read_inventory(spark, f"{out}/passport/inventory", U.PASSPORT_COLUMNS).join(scopes, "scope", "left_semi")
+        sizing = U.read_inventory(spark, f"{out}/sizing", U.SIZING_COLUMNS).join(scopes, "scope", "left_semi")
         # The scope stays a data column; its copy names the partition that one scope's rows replace.
-        rep.withColumn("scope_part", F.col("scope")).write.mode("overwrite") \
+        R.reconcile(passport, sizing).withColumn("scope_part", F.col("scope")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("scope_part").parquet(f"{out}/report")
 
     def per_batch(batch: DataFrame, batch_id: int):
-        with scratch_scope(spark, "reconcile_scopes"):
-            run_batch(batch, batch_id)
+        batch.persist()
+        run_batch(batch)
+        batch.unpersist()
 
     return _run(both.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger_once)
 

@@ -1,116 +1,115 @@
 """Keyed inventory tables maintained by merging batches, in any order and replay-safe.
 
-Tables live under a caller-given folder and are partitioned by ``scope_bucket``, a hash
-of the scope. A merge rewrites only the buckets its batch touches, using dynamic
-partition overwrite, so the cost of a batch follows the scopes it touches rather than
-the whole inventory.
+A table is a folder of complete copies. A merge writes a new copy beside the others, and
+readers take the newest one that is complete: Spark marks a folder as such once all its
+files are in place. So a merge takes effect in one step, and one that stops midway
+changes nothing; the next merge starts from the same copy again. A table takes one merge
+at a time.
 
 * Sizing winners are a pure maximum over rows, so a merge is
   ``max_by(old winner ∪ batch winners)`` per key.
 * Passport winners depend on fill down and group order across a whole section, which
-  a batch may hold only part of. The passport table therefore also keeps the distinct
-  raw positions seen so far; a merge adds the batch's positions and recomputes the
-  winners of the touched scopes from them.
-
-Both merges are idempotent: replaying a batch leaves the tables as they were. A
-rewrite computed from the table it replaces first writes the new bucket contents to
-the shared checkpoint folder (cutting the lineage to the files being replaced), then
-swaps them in; those copies are removed once the merge is done.
+  a batch may hold only part of. The table therefore also keeps the raw positions of all
+  batches, to which a merge only ever adds. Winners are computed again for the documents
+  that the batch touches; those from other documents stay as they are.
+
+Replaying a batch leaves the winners as they were.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import passport as P
 from ledgermatch.operators import sizing as S
-from ledgermatch.session import materialize, scratch_scope
+from ledgermatch.session import remove_folder, scratch_scope
 
-DEFAULT_BUCKETS = 64
 PASSPORT_COLUMNS = ("scope", "server_key", "server_name", "ip", "sizing", "section", "doc_idx", "section_idx",
                     "group_idx", "row_idx")
 SIZING_COLUMNS = ("scope", "server_key", "server_name", "sizing", "ip", "doc_idx", "row_idx")
 POSITION_COLUMNS = ("scope", "doc_idx", "section_idx", "row_idx", "section", "component", "role", "server_name", "ip",
                     "sizing")
+KEY = ["scope", "server_key"]
+DOCUMENT = ["scope", "doc_idx"]
 
-
-def scope_bucket(buckets: int = DEFAULT_BUCKETS):
-    return F.pmod(F.xxhash64("scope"), F.lit(buckets)).cast("int")
+COPY_NAME = re.compile(r"copy-(\d{9})-[0-9a-f]{32}")
+# Copies that this process wrote. Only these are ever deleted, and only once two newer ones exist,
+# so that a reader has until the merge after next to finish.
+_own_copies: dict[str, list[str]] = {}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _complete_copies(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the complete copies in a folder, oldest first."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _read(spark: SparkSession, path: str, columns, buckets_touched) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("scope_bucket").isin(buckets_touched)).select(*columns, "scope_bucket")
-
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    done = [n for n in names if COPY_NAME.fullmatch(n) and fs.exists(jvm.org.apache.hadoop.fs.Path(root, f"{n}/_SUCCESS"))]
+    return sorted(done)
 
-def _replace_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
-    """Overwrite the buckets ``df`` holds; a result that reads ``path`` itself is written aside first."""
-    out = materialize(df) if reads_target else df
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scope_bucket").parquet(path)
 
+def newest_copy(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete copy of the table in ``folder``; null before the first one."""
+    done = _complete_copies(spark, folder)
+    return f"{folder}/{done[-1]}" if done else None
 
-def _touched(batch: DataFrame, buckets: int) -> list:
-    """Buckets of the scopes in a batch (at most ``buckets`` values)."""
-    return [r[0] for r in batch.select(scope_bucket(buckets).alias("b")).distinct().collect()]
 
+def publish(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as the next copy of the table in ``folder``."""
+    spark = df.sparkSession
+    done = _complete_copies(spark, folder)
+    number = int(COPY_NAME.fullmatch(done[-1])[1]) + 1 if done else 1
+    path = f"{folder}/copy-{number:09d}-{uuid.uuid4().hex}"
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    own = _own_copies.setdefault(folder, [])
+    own.append(path)
+    while len(own) > 2:
+        remove_folder(spark, own.pop(0))
 
-def merge_sizing_batch(spark: SparkSession, sheet_rows: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of exported sheet rows into the keyed sizing inventory at ``table``."""
-    with scratch_scope(spark, "merge_sizing_batch"):
-        _merge_sizing(spark, sheet_rows, table, buckets)
 
+def _columns_schema(columns) -> str:
+    return ", ".join(f"{c} {'int' if c in INT_COLUMNS else 'string'}" for c in columns)
 
-def _merge_sizing(spark: SparkSession, sheet_rows: DataFrame, table: str, buckets: int) -> None:
-    touched = _touched(sheet_rows, buckets)
-    if not touched:
-        return
-    new = S.dedup_sizing(S.conform_sheet_rows(sheet_rows)).withColumn("scope_bucket", scope_bucket(buckets))
-    old = _read(spark, table, SIZING_COLUMNS, touched)
-    both = new if old is None else new.unionByName(old)
-    merged = P.last_record(both, ["scope", "server_key"], ["doc_idx", "row_idx"],
-                           ["server_name", "sizing", "ip", "doc_idx", "row_idx"])
-    _replace_buckets(merged.withColumn("scope_bucket", scope_bucket(buckets)), table)
 
+INT_COLUMNS = ("doc_idx", "section_idx", "group_idx", "row_idx")
 
-def merge_passport_batch(spark: SparkSession, passport_rows: DataFrame, folder: str,
-                         buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of exported passport rows into the keyed passport inventory under ``folder``."""
-    with scratch_scope(spark, "merge_passport_batch"):
-        _merge_passport(spark, passport_rows, folder, buckets)
 
+def read_inventory(spark: SparkSession, folder: str, columns) -> DataFrame:
+    """The keyed table in ``folder``; an empty one when no batch has been merged yet."""
+    path = newest_copy(spark, folder)
+    if path is None:
+        return spark.createDataFrame([], _columns_schema(columns))
+    return spark.read.schema(_columns_schema(columns)).parquet(path)
 
-def _merge_passport(spark: SparkSession, passport_rows: DataFrame, folder: str, buckets: int) -> None:
-    touched = _touched(passport_rows, buckets)
-    if not touched:
-        return
-    pos_path, inv_path = f"{folder}/positions", f"{folder}/inventory"
-    new_pos = P.positions(passport_rows).withColumn("scope_bucket", scope_bucket(buckets))
-    old_pos = _read(spark, pos_path, POSITION_COLUMNS, touched)
-    pos = new_pos if old_pos is None else new_pos.unionByName(old_pos)
-    pos = P.positions(pos, payload=P.PAYLOAD).withColumn("scope_bucket", scope_bucket(buckets))
-    _replace_buckets(pos, pos_path)
-    current = spark.read.parquet(pos_path).where(F.col("scope_bucket").isin(touched))
-    inv = P.dedup_passport(current).select(*PASSPORT_COLUMNS).withColumn("scope_bucket", scope_bucket(buckets))
-    _replace_buckets(inv, inv_path, reads_target=False)
 
+def merge_sizing_batch(spark: SparkSession, sheet_rows: DataFrame, folder: str) -> None:
+    """Merge one batch of exported sheet rows into the keyed sizing inventory in ``folder``."""
+    new = S.dedup_sizing(S.conform_sheet_rows(sheet_rows))
+    both = read_inventory(spark, folder, SIZING_COLUMNS).unionByName(new)
+    publish(P.last_record(both, KEY, ["doc_idx", "row_idx"], ["server_name", "sizing", "ip", "doc_idx", "row_idx"]), folder)
 
-INT_COLUMNS = ("doc_idx", "section_idx", "group_idx", "row_idx")
 
+def merge_passport_batch(spark: SparkSession, passport_rows: DataFrame, folder: str) -> None:
+    """Merge one batch of exported passport rows into the keyed passport inventory in ``folder``/inventory.
 
-def read_inventory(spark: SparkSession, path: str, columns) -> DataFrame:
-    """The keyed table at ``path``; an empty one when no batch has been merged yet."""
-    if _exists(spark, path):
-        return spark.read.parquet(path).select(*columns)
-    schema = ", ".join(f"{c} {'int' if c in INT_COLUMNS else 'string'}" for c in columns)
-    return spark.createDataFrame([], schema)
+    The batch's positions go to a folder of their own first. Should the merge stop after
+    that, they are there twice once it is repeated, which makes no difference.
+    """
+    positions, inventory = f"{folder}/positions", f"{folder}/inventory"
+    with scratch_scope(spark, "merge_passport_batch"):
+        P.positions(passport_rows).select(*POSITION_COLUMNS).write.mode("append").parquet(positions)
+        touched = passport_rows.select(*DOCUMENT).distinct()
+        known = spark.read.schema(_columns_schema(POSITION_COLUMNS)).parquet(positions)
+        new = P.dedup_passport(known.join(touched, DOCUMENT, "left_semi")).select(*PASSPORT_COLUMNS)
+        others = read_inventory(spark, inventory, PASSPORT_COLUMNS).join(touched, DOCUMENT, "left_anti")
+        order = ["doc_idx", "section_idx", "group_idx", "row_idx"]
+        publish(P.last_record(others.unionByName(new), KEY, order, [c for c in PASSPORT_COLUMNS if c not in KEY]), inventory)
 
 
 def export_batches(rows: DataFrame, unit: str = "month") -> list:
@@ -118,5 +117,12 @@ def export_batches(rows: DataFrame, unit: str = "month") -> list:
     return [r[0] for r in rows.select(F.date_trunc(unit, "exported_at").alias("p")).distinct().orderBy("p").collect()]
 
 
+MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
 def in_batch(rows: DataFrame, period, unit: str = "month") -> DataFrame:
-    return rows.where(F.date_trunc(unit, "exported_at") == F.lit(period))
+    """Rows exported in the period that starts at ``period``: a range of times, which scans can skip files by."""
+    if period is None:
+        return rows.where(F.col("exported_at").isNull())
+    start = F.lit(period)
+    return rows.where((F.col("exported_at") >= start) & (F.col("exported_at") < start + F.make_interval(months=F.lit(MONTHS[unit]))))

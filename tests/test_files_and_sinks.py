@@ -6,6 +6,7 @@ import tempfile
 
 from ledgermatch.operators import reconcile as R
 from ledgermatch.plans import inventory_queries as Q
+from ledgermatch.profile import REPORT_COLUMN_LABELS
 from ledgermatch.sources import files as FS
 from ledgermatch.sources import json_docs as J
 from ledgermatch.sources import pages as PG
@@ -82,10 +83,40 @@ def test_export_has_a_header_for_every_document(spark, sf001):
     rows = D.export_passport_table(spark, sf001)
     documents = rows.select("doc_id").distinct().unionByName(spark.createDataFrame([(-1,)], "doc_id bigint"))
     sinks.write_export(rows, documents, f"{out}/export")
-    back = spark.read.option("header", True).csv(f"{out}/export")
+    back = spark.read.options(**sinks.READ_EXACT_CSV).csv(f"{out}/export")
     assert back.columns[:6] == ["Раздел", "Наименование", "Роль", "Имя сервера", "IP адрес", "Сайзинг"]
     assert back.count() == rows.count()
+    values = ["section", "component", "role", "server_name", "ip", "sizing"]
+    assert sorted(map(tuple, back.select(*back.columns[:6]).collect())) == sorted(map(tuple, rows.select(*values).collect()))
     assert [r.value for r in spark.read.text(f"{out}/export/doc_id=-1").collect()] == [",".join(back.columns[:6])]
     sinks.write_export(rows.limit(0), documents.where("doc_id = -1"), f"{out}/export")
     assert spark.read.text(f"{out}/export").count() == 1
     assert R.REPORT_COLUMNS[0] == "scope"
+
+
+# Made-up values that text files often damage.
+HARD_VALUES = ["", " ", "  srv ", "\tx\t", 'a "quoted" one', '"', '""', "a,b;c", "line\nbreak", "dos\r\nbreak", "\r", "\n", "back\\slash", '\\"', "#comment", "nan", "null", "é\u00a0", "'"]
+
+
+def test_exports_keep_every_value(spark):
+    out = tempfile.mkdtemp(prefix="exact-test-")
+    rows = [(1, 0, 0, i, "T", v, "r", v or "n", v, HARD_VALUES[-i - 1]) for i, v in enumerate(HARD_VALUES)]
+    table = spark.createDataFrame(rows, "doc_id bigint, section_idx int, group_idx int, vm_idx int, section string, component string, role string, server_name string, ip string, sizing string")
+    sinks.write_export(table, table.select("doc_id").distinct(), f"{out}/export")
+    back = spark.read.options(**sinks.READ_EXACT_CSV).csv(f"{out}/export/doc_id=1")
+    assert sorted(map(tuple, back.collect())) == sorted(r[4:] for r in rows)
+
+
+def test_scope_reports_keep_every_value(spark):
+    out = tempfile.mkdtemp(prefix="exact-test-")
+    schema = "scope string, status string, " + ", ".join(f"{c} string" for c, _ in REPORT_COLUMN_LABELS)
+    rows = [(scope, "matched", f"{i:02d}{v}", v, v, v, HARD_VALUES[-i - 1], "s") for scope in ("007", "", "a/b=c%", "x y") for i, v in enumerate(HARD_VALUES)]
+    report = spark.createDataFrame([*rows, ("gone", "matched", *["x"] * 6)], schema)
+    sinks.write_scope_reports(report, f"{out}/report")
+    sinks.write_scope_reports(report.where("scope <> 'gone'").repartition(7), f"{out}/report")
+    files = [f for d, _, fs in os.walk(f"{out}/report") for f in fs if f.endswith(".csv")]
+    assert len(files) == 4
+    back = sinks.read_scope_reports(spark, f"{out}/report").collect()
+    assert sorted((r.scope, r.status, *r[3:]) for r in back) == sorted(rows)
+    for scope in ("007", ""):
+        assert [r.server_key for r in sorted((r for r in back if r.scope == scope), key=lambda r: r.line)] == sorted(r[2] for r in rows if r[0] == scope)

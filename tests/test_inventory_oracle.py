@@ -11,7 +11,7 @@ CASES = [
     "sheet_validation_errors",
     "dedup_sizing", "reconcile_inventories", "reconcile_blanks_equal", "all_server_keys", "matched_servers",
     "missing_in_passport", "missing_in_sizing", "field_mismatches", "server_counts", "mismatch_summary_by_scope",
-    "scope_status_counts", "ordered_report", "full_outer_match", "mismatches_by_section", "report_column_widths",
+    "scope_status_counts", "ordered_report", "report_by_scope_export", "full_outer_match", "mismatches_by_section", "report_column_widths",
     "cosmetic_mismatches", "duplicate_passport_servers", "duplicate_sizing_servers", "repeated_export_rows",
     "ip_conflicts", "servers_in_many_scopes", "blank_field_audit", "sizing_value_distribution",
     "freshness_gap_by_scope", "na_token_usage", "sheet_header_profile", "passport_structure_summary",

@@ -1,6 +1,7 @@
 """Streams and upserts reach the batch answer whatever the split, order, replays or restarts."""
 
 import random
+import re
 import tempfile
 
 import pytest
@@ -75,17 +76,56 @@ def test_upserts_any_order_with_replay(spark, data_root):
     work = tempfile.mkdtemp(prefix="upsert-test-")
     for name, rows, merge, expected in [
         ("p", prows, lambda b: U.merge_passport_batch(spark, b, f"{work}/p"), P.dedup_passport(prows)),
-        ("s", srows, lambda b: U.merge_sizing_batch(spark, b, f"{work}/s/inventory"), I.sizing_winners(srows)),
+        ("s", srows, lambda b: U.merge_sizing_batch(spark, b, f"{work}/s"), I.sizing_winners(srows)),
     ]:
         periods = U.export_batches(rows, "year")
         random.Random(7).shuffle(periods)
         for period in periods + periods[:1]:
             merge(U.in_batch(rows, period, "year"))
-        path = f"{work}/p/inventory" if name == "p" else f"{work}/s/inventory"
+        path = f"{work}/p/inventory" if name == "p" else f"{work}/s"
         cols = U.PASSPORT_COLUMNS if name == "p" else U.SIZING_COLUMNS
         assert same(U.read_inventory(spark, path, cols), expected.select(*cols))
 
 
+def test_merges_that_stop_midway_lose_nothing(spark, data_root, monkeypatch):
+    """A task fails while a copy is written, or the job ends between its steps; the same batch then goes through."""
+    d = f"{data_root}/sf0.001"
+    prows, srows = read_table(spark, d, "passport_rows"), read_table(spark, d, "sheet_rows")
+    work = tempfile.mkdtemp(prefix="stopped-merge-test-")
+    half = F.pmod(F.xxhash64("row_id"), F.lit(2)) == 0
+    for rows, merge, folder, columns, expected in [
+        (prows, U.merge_passport_batch, f"{work}/p", U.PASSPORT_COLUMNS, P.dedup_passport),
+        (srows, U.merge_sizing_batch, f"{work}/s", U.SIZING_COLUMNS, lambda r: S.dedup_sizing(S.conform_sheet_rows(r))),
+    ]:
+        inventory = f"{folder}/inventory" if rows is prows else folder
+        merge(spark, rows.where(half), folder)
+        before = U.read_inventory(spark, inventory, columns)
+        broken = rows.where(~half).withColumn("doc_idx", F.when(F.col("row_idx") > 2, F.raise_error(F.lit("stopped"))).otherwise(F.col("doc_idx")).cast("int"))
+        with pytest.raises(Exception, match="stopped"):
+            merge(spark, broken, folder)
+
+        def stop(df, to):
+            df.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{to}/copy-000000002-{'0' * 32}")
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as m:
+            m.setattr(U, "publish", stop)
+            with pytest.raises(KeyboardInterrupt):
+                merge(spark, rows.where(~half), folder)
+        assert same(U.read_inventory(spark, inventory, columns), expected(rows.where(half)).select(*columns))
+        merge(spark, rows.where(~half), folder)
+        assert same(U.read_inventory(spark, inventory, columns), expected(rows).select(*columns))
+        assert before.count() > 0  # a reader of the copy before isn't disturbed
+
+
+def test_batches_are_ranges_of_times(spark, data_root):
+    rows = read_table(spark, f"{data_root}/sf0.001", "sheet_rows")
+    periods = U.export_batches(rows, "quarter")
+    assert sum(U.in_batch(rows, p, "quarter").count() for p in periods) == rows.count()
+    plan = U.in_batch(rows, periods[0], "quarter")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"exported_at#\d+ >= 2.*exported_at#\d+ < 2", plan)  # compared with constants, so the scan can skip files
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_page_stream_matches_batch_extraction(spark, data_root, scale):
     from ledgermatch.plans import document_queries as DQ
