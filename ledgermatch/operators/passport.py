@@ -182,3 +182,42 @@ def dedup_passport(rows: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, sec=SE
     order = [c for c in sec if c != "scope"] + ["group_idx", "row_idx"]
     values = ["server_name", "ip", "sizing", "section", "component", "role", *order]
     return last_record(named, ["scope", "server_key"], order, values)
+
+
+PAGE_SEC = ("scope", "doc_idx", "page_id", "section_idx")
+
+
+def fill_pages(rows: DataFrame) -> DataFrame:
+    """Rows of decoded pages with labels filled down and ``group_idx``, after one shuffle.
+
+    A page was decoded by one task, so its sections fit one as well, and everything that
+    follows within a section (group order, grouping, nesting) needs no further shuffle.
+    Rows without a name, and those that stand for an empty section or page, stay.
+    """
+    section = Window.partitionBy("page_id", "section_idx")
+    upto = section.orderBy("row_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    labels = {c: F.coalesce(F.last(F.nullif(F.col(c), F.lit("")), ignorenulls=True).over(upto), F.lit("")) for c in ("component", "role")}
+    of_group = Window.partitionBy("page_id", "section_idx", "component", "role")
+    return rows.withColumns(labels).withColumn("group_idx", F.min(F.when(F.col("server_name") != "", F.col("row_idx"))).over(of_group))
+
+
+def page_vms(filled: DataFrame) -> DataFrame:
+    """Named VM records of filled pages."""
+    return filled.where(F.col("server_name") != "").select(
+        "page_id", "scope", "doc_idx", "section_idx", "section", "group_idx", "row_idx", "component", "role", *VM_FIELDS)
+
+
+def dedup_pages(filled: DataFrame) -> DataFrame:
+    """Latest record per (scope, server_key) of filled pages; page ids order pages that share a ``doc_idx``."""
+    order = ["doc_idx", "page_id", "section_idx", "group_idx", "row_idx"]
+    return last_record(keyed(page_vms(filled)), ["scope", "server_key"], order, ["section", *VM_FIELDS])
+
+
+def nest_pages(filled: DataFrame) -> DataFrame:
+    """One row per section of filled pages with its groups, as ``nest_passports`` gives them."""
+    vm = F.when(F.col("server_name") != "", F.struct("row_idx", *VM_FIELDS))
+    vms = F.transform(F.array_sort(F.collect_list(vm)), lambda v: F.struct(*[v[f].alias(f) for f in VM_FIELDS])).alias("vms")
+    groups = filled.groupBy(*PAGE_SEC, "section", "component", "role").agg(F.min("group_idx").alias("group_idx"), vms)
+    group = F.when(F.col("group_idx").isNotNull(), F.struct("group_idx", "component", "role", "vms"))
+    nested = F.transform(F.array_sort(F.collect_list(group)), lambda g: F.struct(*[g[f].alias(f) for f in ("component", "role", "vms")]))
+    return groups.groupBy(*PAGE_SEC, "section").agg(nested.alias("groups"))

@@ -21,9 +21,6 @@ from ledgermatch.sources import pages as PG
 from ledgermatch.sources import workbooks as WB
 from ledgermatch.sources.tables import read_table
 
-# Page-derived sections are keyed by page as well, so two pages sharing a doc_idx stay apart.
-PAGE_SEC = ("scope", "doc_idx", "page_id", "section_idx")
-
 
 def load_passport_aliases(aliases: DataFrame) -> dict:
     """Passport aliases per field in priority order, from a header_aliases table."""
@@ -37,36 +34,36 @@ def _aliases(spark: SparkSession, d: str) -> dict:
     return load_passport_aliases(read_table(spark, d, "header_aliases"))
 
 
-def _pages(spark: SparkSession, d: str) -> DataFrame:
-    return PG.decode_pages(read_table(spark, d, "passport_pages", spread=True))
+def _pages(spark: SparkSession, d: str, table_rows: int | None = None) -> DataFrame:
+    return PG.decode_pages(read_table(spark, d, "passport_pages", spread=True), table_rows=table_rows)
 
 
-def _workbooks(spark: SparkSession, d: str) -> DataFrame:
-    return WB.decode_workbooks(read_table(spark, d, "sizing_workbooks", spread=True))
+def _workbooks(spark: SparkSession, d: str, part: str = "rows") -> DataFrame:
+    return WB.decode_workbooks(read_table(spark, d, "sizing_workbooks", spread=True), part=part)
 
 
 # ---------------------------------------------------------------- pages
 
 def extract_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sections of every page with title, table flag and whether they are kept."""
-    return PG.extract_sections(_pages(spark, data_dir))
+    return PG.extract_sections(_pages(spark, data_dir, table_rows=0))
 
 
 def page_section_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.page_section_summary(_pages(spark, data_dir))
+    return PG.page_section_summary(_pages(spark, data_dir, table_rows=0))
 
 
 def passport_extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages that cannot be extracted, with the reason."""
-    return PG.extraction_errors(_pages(spark, data_dir))
+    return PG.extraction_errors(_pages(spark, data_dir, table_rows=0))
 
 
 def passport_header_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.header_bindings(_pages(spark, data_dir), _aliases(spark, data_dir))
+    return PG.header_bindings(_pages(spark, data_dir, table_rows=1), _aliases(spark, data_dir))
 
 
 def header_alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PG.header_alias_usage(_pages(spark, data_dir), _aliases(spark, data_dir))
+    return PG.header_alias_usage(_pages(spark, data_dir, table_rows=0), _aliases(spark, data_dir))
 
 
 def expand_table_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,24 +71,18 @@ def expand_table_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return PG.grid_rows(_pages(spark, data_dir)).withColumn("row_idx", F.col("row_idx").cast("int"))
 
 
-def _page_vms(decoded: DataFrame, aliases: dict) -> DataFrame:
-    rows = PG.passport_rows_from_pages(decoded, aliases)
-    return P.named_positions(rows, sec=PAGE_SEC).select(
-        "page_id", "scope", "doc_idx", "section_idx", "section", "group_idx", "row_idx", "component", "role",
-        "server_name", "ip", "sizing")
+def _filled_pages(spark: SparkSession, d: str) -> DataFrame:
+    return P.fill_pages(PG.kept_rows(_pages(spark, d), _aliases(spark, d)))
 
 
 def extract_passport_vms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named VM rows of every page with filled labels and group positions (no nesting)."""
-    return _page_vms(_pages(spark, data_dir), _aliases(spark, data_dir))
+    return P.page_vms(_filled_pages(spark, data_dir))
 
 
 def extract_passports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested passports: one row per kept section with its component/role groups of VMs."""
-    decoded = materialize(_pages(spark, data_dir))
-    vms = _page_vms(decoded, _aliases(spark, data_dir))
-    groups = P.group_vms(vms, sec=PAGE_SEC)
-    return P.nest_passports(PG.kept_sections(decoded), groups, sec=PAGE_SEC)
+    return P.nest_pages(_filled_pages(spark, data_dir)).where("section_idx is not null")
 
 
 # ---------------------------------------------------------------- workbooks
@@ -101,11 +92,11 @@ def load_sizing_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sizing_workbook_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WB.workbook_errors(_workbooks(spark, data_dir))
+    return WB.workbook_errors(_workbooks(spark, data_dir, "header"))
 
 
 def workbook_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WB.workbook_sheet_names(_workbooks(spark, data_dir))
+    return WB.workbook_sheet_names(_workbooks(spark, data_dir, "names"))
 
 
 def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +107,7 @@ def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = materialize(_pages(spark, data_dir))
     books = materialize(_workbooks(spark, data_dir))
-    rows = PG.passport_rows_from_pages(pages, _aliases(spark, data_dir))
-    passport = P.dedup_passport(rows, sec=PAGE_SEC)
+    passport = P.dedup_pages(P.fill_pages(PG.kept_rows(pages, _aliases(spark, data_dir))))
     recs = P.keyed(WB.load_sizing_workbooks(books))
     sizing = P.last_record(recs, ["scope", "server_key"], ["doc_idx", "workbook_id", "row_idx"],
                            ["server_name", "sizing", "ip"])
@@ -126,7 +116,7 @@ def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def left_out_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scopes that ``reconcile_documents`` leaves out, with the reason."""
-    return A.left_out_scopes(_pages(spark, data_dir), WB.workbook_status(_workbooks(spark, data_dir)))
+    return A.left_out_scopes(_pages(spark, data_dir, table_rows=0), WB.workbook_status(_workbooks(spark, data_dir, "header")))
 
 
 def passport_rows_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,13 +126,7 @@ def passport_rows_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested JSON document per readable page; a page without sections gives []."""
-    page = ["page_id", "scope", "doc_idx"]
-    decoded = materialize(_pages(spark, data_dir))
-    groups = P.group_vms(_page_vms(decoded, _aliases(spark, data_dir)), sec=PAGE_SEC)
-    docs = J.passport_document_json(P.nest_passports(PG.kept_sections(decoded), groups, sec=PAGE_SEC), page).drop("scope", "doc_idx")
-    zero = F.lit(0).cast("bigint")
-    return decoded.where("error is null").select(*page).join(docs, "page_id", "left").select(
-        *page, F.coalesce("sections", zero).alias("sections"), F.coalesce("vms", zero).alias("vms"), F.coalesce("body", F.lit("[]")).alias("body"))
+    return J.passport_document_json(P.nest_pages(_filled_pages(spark, data_dir)), ["page_id", "scope", "doc_idx"])
 
 
 def workbook_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,10 @@ def json_document_errors(passport_docs: DataFrame, sizing_docs: DataFrame) -> Da
 
 
 def passport_document_json(nested: DataFrame, keys=("scope", "doc_idx")) -> DataFrame:
-    """One labelled JSON document per passport from nested sections, with its numbers of sections and VMs."""
+    """One labelled JSON document per passport from nested sections, with its numbers of sections and VMs.
+
+    A row without ``section_idx`` stands for a passport that has no sections.
+    """
     obj = F.struct(
         F.col("section").alias(SECTION_LABEL),
         F.transform("groups", lambda g: F.struct(
@@ -108,7 +111,7 @@ def passport_document_json(nested: DataFrame, keys=("scope", "doc_idx")) -> Data
     )
     return (
         nested.groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(F.struct("section_idx", obj.alias("obj")))).alias("_s"),
+        .agg(F.array_sort(F.collect_list(F.when(F.col("section_idx").isNotNull(), F.struct("section_idx", obj.alias("obj"))))).alias("_s"),
              F.sum(F.aggregate("groups", F.lit(0), lambda n, g: n + F.size(g["vms"]))).alias("vms"))
         .select(*keys, F.size("_s").cast("bigint").alias("sections"), "vms",
                 F.to_json(F.transform("_s", lambda x: x["obj"])).alias("body"))

@@ -197,9 +197,11 @@ def span_error(table: Element, max_colspan: int = MAX_COLSPAN):
     return "span_too_wide" if wide else None
 
 
-def expand_grid(table: Element) -> list[list[str]]:
+def expand_grid(table: Element, most_rows: int | None = None) -> list[list[str]]:
     """Rows of a table as lists of cell texts, merged cells copied across and down.
 
+    With ``most_rows``, only so many from the top.
+
     A cell with a rowspan leaves a supply of its text above the columns it covers, one
     text for each further row. Whenever a row comes to a column with a supply left, it
     takes from that before anything else; a colspan that runs over such a column leaves
@@ -214,7 +216,7 @@ def expand_grid(table: Element) -> list[list[str]]:
         return next(above.get(column, iter(())), None)
 
     grid = []
-    for cells in rows:
+    for cells in rows[:most_rows]:
         line: list[str] = []
         for cell in cells:
             while (text := from_above(len(line))) is not None:
@@ -232,14 +234,14 @@ def expand_grid(table: Element) -> list[list[str]]:
 
 
 def decode_page(html, section_tag=SECTION_TAG, section_class=SECTION_CLASS, title_tag=TITLE_TAG,
-                max_colspan=MAX_COLSPAN):
+                max_colspan=MAX_COLSPAN, table_rows=None):
     """(error, sections) of one page.
 
     error is 'unreadable' (no text, or markup that can't be parsed), 'bad_span' or 'span_too_wide' (checked in the first
     table of each titled section), else None. Each section is a dict with its position,
     title (None without a title element), has_table, table_has_tr, the first-row header
     cell texts (each cell once) and the expanded grid (titled sections of a page without
-    error only).
+    error only; the first ``table_rows`` rows, or all).
     """
     if html is None:
         return "unreadable", []
@@ -268,7 +270,7 @@ def decode_page(html, section_tag=SECTION_TAG, section_class=SECTION_CLASS, titl
         sections.append((sec, cell, table))
     out = []
     for sec, cell, table in sections:
-        if error is None and sec["title"] and table is not None:
-            sec["grid"] = expand_grid(table)
+        if error is None and sec["title"] and table is not None and table_rows != 0:
+            sec["grid"] = expand_grid(table, table_rows)
         out.append(sec)
     return error, out

@@ -38,8 +38,12 @@ def _arrow_schema():
 
 def decode_pages(pages: DataFrame, section_tag: str = pagedecode.SECTION_TAG,
                  section_class: str = pagedecode.SECTION_CLASS, title_tag: str = pagedecode.TITLE_TAG,
-                 max_colspan: int = pagedecode.MAX_COLSPAN) -> DataFrame:
-    """One row per page: its error (or null) and its sections in document order."""
+                 max_colspan: int = pagedecode.MAX_COLSPAN, table_rows: int | None = None) -> DataFrame:
+    """One row per page: its error (or null) and its sections in document order.
+
+    ``table_rows`` says how many rows of each table to expand, from the header on; all by
+    default. Titles, errors and headers as written need none.
+    """
     decode = pagedecode.decode_page
     schema = _arrow_schema()
 
@@ -49,7 +53,7 @@ def decode_pages(pages: DataFrame, section_tag: str = pagedecode.SECTION_TAG,
         for batch in batches:
             cols = batch.to_pydict()
             for pid, scope, doc_idx, html in zip(cols["page_id"], cols["scope"], cols["doc_idx"], cols["html"]):
-                error, sections = decode(html, section_tag, section_class, title_tag, max_colspan)
+                error, sections = decode(html, section_tag, section_class, title_tag, max_colspan, table_rows)
                 out.append({"page_id": pid, "scope": scope, "doc_idx": doc_idx, "error": error, "sections": sections})
                 if len(out) >= PAGES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(out, schema=schema)
@@ -146,23 +150,30 @@ def grid_rows(decoded: DataFrame) -> DataFrame:
                     F.posexplode("grid").alias("row_idx", "cells"))
 
 
-def passport_rows_from_pages(decoded: DataFrame, aliases=None) -> DataFrame:
+def kept_rows(decoded: DataFrame, aliases=None) -> DataFrame:
     """Table rows of every kept section as passport rows (before fill down).
 
+    Kept are titled sections that hold no table or one with rows. A kept section without
+    data rows gives one row without ``row_idx``, and a page without kept sections one without
+    ``section_idx``, so that both can still be told from pages that failed, which give none.
+
     The name comes from the first name alias present in the header, and a row too
     short for that column has no name; IP and sizing take the first alias present and
     within the row, else ''. Component and role cells feed the fill down ('' keeps
     the label above).
     """
     aliases = aliases or PASSPORT_ALIASES
-    t = table_sections(decoded)
-    bound = t.select(
-        "page_id", "scope", "doc_idx", "section_idx", F.col("title").alias("section"), "grid",
+    kept = F.filter("sections", lambda s: F.coalesce(s["title"] != "", F.lit(False)) & (~s["has_table"] | (F.size(s["grid"]) > 0)))
+    sections = decoded.where("error is null").select("page_id", "scope", "doc_idx", F.explode_outer(kept).alias("s")).select(
+        "page_id", "scope", "doc_idx", "s.section_idx", F.col("s.title").alias("section"), F.col("s.grid").alias("grid"),
+        F.transform(F.get(F.col("s.grid"), 0), lambda x: normalize_header(x)).alias("_h"))
+    bound = sections.select(
+        "page_id", "scope", "doc_idx", "section_idx", "section", F.slice("grid", 2, F.greatest(F.size("grid"), F.lit(1))).alias("grid"),
         *[first_present(F.col("_h"), aliases.get(f, ())).alias(f"_{f}") for f in ("server_name", "component", "role")],
         *[F.array(*[rightmost_position(F.col("_h"), a) for a in aliases.get(f, ())]).alias(f"_{f}")
           for f in ("ip", "sizing")],
     )
-    rows = bound.select("*", F.posexplode("grid").alias("row_idx", "cells")).where(F.col("row_idx") > 0)
+    rows = bound.select("*", F.posexplode_outer("grid").alias("row_idx", "cells"))
 
     def cell(idx):
         return F.get(F.col("cells"), idx)
@@ -172,7 +183,7 @@ def passport_rows_from_pages(decoded: DataFrame, aliases=None) -> DataFrame:
         return F.coalesce(F.get(within, 0), F.lit(""))
 
     return rows.select(
-        "page_id", "scope", "doc_idx", "section_idx", "section", F.col("row_idx").cast("int").alias("row_idx"),
+        "page_id", "scope", "doc_idx", "section_idx", "section", (F.col("row_idx") + 1).cast("int").alias("row_idx"),
         F.coalesce(cell(F.col("_component")), F.lit("")).alias("component"),
         F.coalesce(cell(F.col("_role")), F.lit("")).alias("role"),
         F.coalesce(cell(F.col("_server_name")), F.lit("")).alias("server_name"),
@@ -181,8 +192,6 @@ def passport_rows_from_pages(decoded: DataFrame, aliases=None) -> DataFrame:
     )
 
 
-def kept_sections(decoded: DataFrame) -> DataFrame:
-    """Sections a passport keeps: titled, and either without a table or with table rows."""
-    s = page_sections(decoded).where(F.col("error").isNull() & (F.col("title") != ""))
-    return s.where(~F.col("has_table") | (F.size("grid") > 0)).select(
-        "page_id", "scope", "doc_idx", "section_idx", F.col("title").alias("section"))
+def passport_rows_from_pages(decoded: DataFrame, aliases=None) -> DataFrame:
+    """The data rows of ``kept_rows``."""
+    return kept_rows(decoded, aliases).where("row_idx is not null")

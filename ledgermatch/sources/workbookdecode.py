@@ -13,7 +13,9 @@ import io
 import posixpath
 import re
 import zipfile
+from itertools import islice
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -91,15 +93,6 @@ def _open(content: bytes):
     return z, sheets, rels
 
 
-def sheet_names(content: bytes):
-    """Sheet names in workbook order, or None when the bytes are not a readable package."""
-    try:
-        _, sheets, _ = _open(content)
-    except Unreadable:
-        return None
-    return [n for n, _ in sheets]
-
-
 def _shared_strings(z, rels):
     part = next((t for typ, t in rels.values() if typ.endswith("/sharedStrings")), None)
     if part is None or part not in z.namelist():
@@ -125,12 +118,33 @@ def _cell_text(c, shared):
     return _number_text(v.text)
 
 
-def decode_workbook(content: bytes, sheet: str = DATA_SHEET):
+def _sheet_rows(sheet, shared):
+    """(row number, cell texts by column) of each row element, one at a time."""
+    next_row = 1
+    for _, row in ET.iterparse(sheet):
+        if row.tag != _M + "row":
+            continue
+        r = int(row.get("r")) if row.get("r") else next_row
+        next_row = r + 1
+        cells = {}
+        next_col = 0
+        for c in row.iter(_M + "c"):
+            ref = c.get("r")
+            m = _REF_RE.fullmatch(ref) if ref else None
+            col = _col_index(m.group(1)) if m else next_col
+            next_col = col + 1
+            cells[col] = _cell_text(c, shared)
+        row.clear()
+        yield r, cells
+
+
+def decode_workbook(content: bytes, sheet: str = DATA_SHEET, part: str = "rows"):
     """(error, sheet_names, header, rows) of one workbook.
 
     error is 'unreadable', 'no_sheet' or None. header is the first row's cell texts by
     column (None where a cell is omitted); rows are (row_idx, cells) for every later row
-    holding a cell, row_idx being the sheet row number minus one.
+    holding a cell, row_idx being the sheet row number minus one. ``part`` 'names' reads no
+    sheet; 'header' reads the first row and only checks that what follows is whole.
     """
     try:
         z, sheets, rels = _open(content)
@@ -138,22 +152,17 @@ def decode_workbook(content: bytes, sheet: str = DATA_SHEET):
         rid = next((r for n, r in sheets if n == sheet), None)
         if rid is None:
             return "no_sheet", names, None, []
-        shared = _shared_strings(z, rels)
-        root = ET.fromstring(z.read(rels[rid][1]))
-        parsed = []
-        next_row = 1
-        for row in root.iter(_M + "row"):
-            r = int(row.get("r")) if row.get("r") else next_row
-            next_row = r + 1
-            cells = {}
-            next_col = 0
-            for c in row.iter(_M + "c"):
-                ref = c.get("r")
-                m = _REF_RE.fullmatch(ref) if ref else None
-                col = _col_index(m.group(1)) if m else next_col
-                next_col = col + 1
-                cells[col] = _cell_text(c, shared)
-            parsed.append((r, cells))
+        if part == "names":
+            return None, names, None, []
+        shared, data = _shared_strings(z, rels), rels[rid][1]
+        if part == "header":
+            with z.open(data) as f:
+                parsed = list(islice(_sheet_rows(f, shared), 1))
+            with z.open(data) as f:
+                expat.ParserCreate().ParseFile(f)
+        else:
+            with z.open(data) as f:
+                parsed = list(_sheet_rows(f, shared))
     except Exception:  # whatever is wrong with one workbook costs this workbook only
         return "unreadable", None, None, []
     width = max((max(c) + 1 for _, c in parsed if c), default=0)

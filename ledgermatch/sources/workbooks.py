@@ -31,8 +31,11 @@ def _arrow_schema():
                       ("header", pa.list_(pa.string())), ("rows", pa.list_(row))])
 
 
-def decode_workbooks(workbooks: DataFrame, sheet: str = workbookdecode.DATA_SHEET) -> DataFrame:
-    """One row per workbook: error (or null), its sheet names, the data sheet's header and rows."""
+def decode_workbooks(workbooks: DataFrame, sheet: str = workbookdecode.DATA_SHEET, part: str = "rows") -> DataFrame:
+    """One row per workbook: error (or null), its sheet names, the data sheet's header and rows.
+
+    ``part`` is how far to read: to the sheets' ``names``, to the ``header`` or to the last of the ``rows``.
+    """
     decode = workbookdecode.decode_workbook
     schema = _arrow_schema()
 
@@ -42,7 +45,7 @@ def decode_workbooks(workbooks: DataFrame, sheet: str = workbookdecode.DATA_SHEE
         for batch in batches:
             cols = batch.to_pydict()
             for wid, scope, doc_idx, content in zip(cols["workbook_id"], cols["scope"], cols["doc_idx"], cols["content"]):
-                error, names, header, rows = decode(content, sheet)
+                error, names, header, rows = decode(content, sheet, part)
                 out.append({"workbook_id": wid, "scope": scope, "doc_idx": doc_idx, "error": error,
                             "sheet_names": names, "header": header,
                             "rows": [{"row_idx": r, "cells": c} for r, c in rows]})

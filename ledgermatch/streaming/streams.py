@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ledgermatch.operators import passport as P
 from ledgermatch.operators import reconcile as R
 from ledgermatch.operators import sizing as S
-from ledgermatch.session import scratch_scope
 from ledgermatch.sources import pages as PG
 from ledgermatch.streaming import upserts as U
 
@@ -53,27 +52,19 @@ def sheet_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, tr
 
 
 def page_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, aliases: dict | None = None,
-                trigger_once: bool = True, sec=("scope", "doc_idx", "page_id", "section_idx")):
+                trigger_once: bool = True):
     """Stream fetched pages into a flat VM table (``out/vms``) and a quarantine (``out/quarantine``)."""
     schema = spark.read.parquet(source).schema
     pages = spark.readStream.schema(schema).parquet(source).select("page_id", "scope", "doc_idx", "html")
 
-    def run_batch(batch: DataFrame, batch_id: int):
+    def per_batch(batch: DataFrame, batch_id: int):
         decoded = PG.decode_pages(batch).persist()
-        PG.extraction_errors(decoded).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/quarantine")
-        rows = PG.passport_rows_from_pages(decoded, aliases)
-        vms = P.named_positions(rows, sec=sec).select(
-            "page_id", "scope", "doc_idx", "section_idx", "section", "group_idx", "row_idx", "component", "role",
-            "server_name", "ip", "sizing")
-        vms.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/vms")
+        vms = P.page_vms(P.fill_pages(PG.kept_rows(decoded, aliases)))
+        for found, name in ((PG.extraction_errors(decoded), "quarantine"), (vms, "vms")):
+            found.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}")
         decoded.unpersist()
 
-    def per_batch(batch: DataFrame, batch_id: int):
-        with scratch_scope(spark, "page_ingest"):
-            run_batch(batch, batch_id)
-
     return _run(pages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger_once)
 
 

@@ -1,13 +1,16 @@
 """A hand-traced passport page and sizing sheet, end to end (all content is made up)."""
 
 import datetime as dt
+import io
+import re
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import passport as P
 from ledgermatch.operators import reconcile as R
-from ledgermatch.plans.document_queries import PAGE_SEC
+from ledgermatch.plans import document_queries as D
 from ledgermatch.sources import pages as PG
 from ledgermatch.sources import workbookdecode as WD
 from ledgermatch.sources import workbooks as WB
@@ -66,7 +69,7 @@ def decoded(spark):
 
 def report(decoded):
     pages, books = decoded
-    passport = P.dedup_passport(PG.passport_rows_from_pages(pages), sec=PAGE_SEC)
+    passport = P.dedup_pages(P.fill_pages(PG.kept_rows(pages)))
     recs = P.keyed(WB.load_sizing_workbooks(books))
     sizing = P.last_record(recs, ["scope", "server_key"], ["doc_idx", "row_idx"], ["server_name", "sizing", "ip"])
     return R.reconcile(passport, sizing)
@@ -93,8 +96,7 @@ def test_counts_and_widths(decoded):
 
 def test_nesting(decoded):
     pages, _ = decoded
-    vms = P.named_positions(PG.passport_rows_from_pages(pages), sec=PAGE_SEC)
-    nested = P.nest_passports(PG.kept_sections(pages), P.group_vms(vms, sec=PAGE_SEC), sec=PAGE_SEC)
+    nested = P.nest_pages(P.fill_pages(PG.kept_rows(pages)))
     got = {r.section: [(g.component, g.role, [v.server_name for v in g.vms]) for g in r.groups]
            for r in nested.collect()}
     assert got == {
@@ -147,3 +149,24 @@ def test_na_tokens_and_leftmost_column(spark):
                                                       "workbook_id bigint, scope string, doc_idx int, content binary"))
     rows = [(r.row_idx, r.server_name, r.sizing, r.ip) for r in WB.load_sizing_workbooks(books).collect()]
     assert rows == [(2, "left", None, None)]
+
+
+def test_workbooks_are_read_as_far_as_asked():
+    """A sheet that is damaged after its header still makes the workbook unreadable, however little of it is wanted."""
+    content = workbook([("Support", [(1, HEADER), (2, ["a", "1/1/1/1", "10.0.0.1"])]), ("Other", [(1, ["x"])])])
+    names = ["Support", "Other"]
+    assert WD.decode_workbook(content, part="names") == (None, names, None, [])
+    assert WD.decode_workbook(content, part="header")[:3] == WD.decode_workbook(content)[:3] and WD.decode_workbook(content, part="header")[3] == []
+    whole = zipfile.ZipFile(io.BytesIO(content))
+    damaged = io.BytesIO()
+    with zipfile.ZipFile(damaged, "w") as z:
+        for n in whole.namelist():
+            z.writestr(n, whole.read(n).replace(b"</sheetData>", b"<") if n.endswith("sheet1.xml") else whole.read(n))
+    assert {WD.decode_workbook(damaged.getvalue(), part=p)[0] for p in ("header", "rows")} == {"unreadable"}
+    assert WD.decode_workbook(damaged.getvalue(), part="names")[1] == names
+
+
+def test_page_queries_shuffle_once(spark, sf001):
+    """Pages are decoded by one pass, and their rows dealt out once."""
+    plan = D.extract_passports(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and len(re.findall(r"Exchange hashpartitioning", plan)) == 1
