@@ -121,20 +121,10 @@ def field_mismatches(rep: DataFrame) -> DataFrame:
     )
 
 
-def cosmetic_mismatches(mismatches: DataFrame, raw_sheet: DataFrame) -> DataFrame:
-    """Field mismatches whose two values agree after lowercasing and removing all whitespace.
-
-    ``raw_sheet`` holds the sizing winners, so a null sheet value (shown as '') is
-    told apart from an empty one and never qualifies.
-    """
-    s = raw_sheet.select(*KEY, F.col("ip").alias("_s_ip"), F.col("sizing").alias("_s_sizing"))
-    raw = F.when(F.col("field") == "ip", F.col("_s_ip")).otherwise(F.col("_s_sizing"))
-    return (
-        mismatches.join(s, list(KEY), "inner")
-        .where(raw.isNotNull() & (F.col("sheet_value") != "") & (F.col("passport_value") != "")
-               & (squeeze_lower("sheet_value") == squeeze_lower("passport_value")))
-        .select(*KEY, "field", "sheet_value", "passport_value")
-    )
+def cosmetic_mismatches(mismatches: DataFrame) -> DataFrame:
+    """Field mismatches whose two values agree after lowercasing and removing all whitespace; blank ones never do."""
+    return mismatches.where((F.col("sheet_value") != "") & (F.col("passport_value") != "")
+                            & (squeeze_lower("sheet_value") == squeeze_lower("passport_value")))
 
 
 def server_counts(keys: DataFrame) -> DataFrame:

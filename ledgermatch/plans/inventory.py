@@ -57,9 +57,3 @@ def missing_in_passport(passport_rows: DataFrame, sheet_rows: DataFrame) -> Data
     """Current sizing records of servers that no passport row names."""
     missing = sizing_winners(sheet_rows).join(passport_key_rows(passport_rows), ["scope", "server_key"], "left_anti")
     return missing.select("scope", "server_key", F.coalesce("ip", F.lit("")).alias("sheet_ip"), F.coalesce("sizing", F.lit("")).alias("sheet_sizing"))
-
-
-def cosmetic_mismatches(passport_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    sizing = sizing_winners(sheet_rows)
-    rep = R.reconcile(passport_winners(passport_rows), sizing)
-    return R.cosmetic_mismatches(R.field_mismatches(rep), sizing)

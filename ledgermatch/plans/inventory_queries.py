@@ -464,7 +464,7 @@ def field_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cosmetic_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.cosmetic_mismatches(_prows(spark, data_dir), _srows(spark, data_dir))
+    return R.cosmetic_mismatches(field_mismatches(spark, data_dir))
 
 
 def server_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ import io
 import posixpath
 import re
 import zipfile
-from itertools import islice
 from xml.etree import ElementTree as ET
 from xml.parsers import expat
 
@@ -118,12 +117,10 @@ def _cell_text(c, shared):
     return _number_text(v.text)
 
 
-def _sheet_rows(sheet, shared):
-    """(row number, cell texts by column) of each row element, one at a time."""
+def _sheet_rows(elements, shared):
+    """(row number, cell texts by column) of each row element."""
     next_row = 1
-    for _, row in ET.iterparse(sheet):
-        if row.tag != _M + "row":
-            continue
+    for row in elements:
         r = int(row.get("r")) if row.get("r") else next_row
         next_row = r + 1
         cells = {}
@@ -134,7 +131,6 @@ def _sheet_rows(sheet, shared):
             col = _col_index(m.group(1)) if m else next_col
             next_col = col + 1
             cells[col] = _cell_text(c, shared)
-        row.clear()
         yield r, cells
 
 
@@ -157,12 +153,12 @@ def decode_workbook(content: bytes, sheet: str = DATA_SHEET, part: str = "rows")
         shared, data = _shared_strings(z, rels), rels[rid][1]
         if part == "header":
             with z.open(data) as f:
-                parsed = list(islice(_sheet_rows(f, shared), 1))
+                first = next((e for _, e in ET.iterparse(f) if e.tag == _M + "row"), None)
+            parsed = list(_sheet_rows([first] if first is not None else [], shared))
             with z.open(data) as f:
                 expat.ParserCreate().ParseFile(f)
         else:
-            with z.open(data) as f:
-                parsed = list(_sheet_rows(f, shared))
+            parsed = list(_sheet_rows(ET.fromstring(z.read(data)).iter(_M + "row"), shared))
     except Exception:  # whatever is wrong with one workbook costs this workbook only
         return "unreadable", None, None, []
     width = max((max(c) + 1 for _, c in parsed if c), default=0)

@@ -42,6 +42,11 @@ def test_files_to_tables(spark):
     assert {(r.server_name, r.ip) for r in rows} == {("a-01", "10.0.0.1")} and len(rows) == 4
     books = WB.load_sizing_workbooks(WB.decode_workbooks(FS.read_workbook_files(spark, root + "/*")))
     assert sorted((r.scope, r.server_name) for r in books.collect()) == [("alpha", "a-01"), ("beta", "a-01")]
+    # Decoded where they are read, documents get the same order.
+    for got, expected in ((FS.decode_html_files(spark, root + "/*"), decoded), (FS.decode_workbook_files(spark, root + "/*"), WB.decode_workbooks(FS.read_workbook_files(spark, root + "/*")))):
+        assert got.schema == expected.schema and sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join") < plan.index("MapInArrow")  # below the join there is no content left
     recs = J.read_sizing_json(FS.read_json_files(spark, root + "/*")).collect()
     assert sorted((r.scope, r.server_name, r.ip) for r in recs) == [("alpha", "a-01", None), ("beta", "a-01", None)]
 
