@@ -139,12 +139,13 @@ class PageTree(HTMLParser):
         return self.has_clutter_word(attrs.get("role"))
 
     def is_named(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        """Whether class or id speak of clutter."""
-        return tag not in ("article", "main", "header") and (self.has_clutter_word(attrs.get("class")) or self.has_clutter_word(attrs.get("id")))
+        """Whether class or id speak of clutter. A heading named "header" in an article is its title."""
+        titles = frozenset({"header"}) if tag in HEADINGS and (self.open["article"] or self.open["main"]) else frozenset()
+        return tag not in ("article", "main", "header") and any(self.has_clutter_word(attrs.get(name), titles) for name in ("class", "id"))
 
     @staticmethod
-    def has_clutter_word(names: str | None) -> bool:
-        return any(w.lower() in CLUTTER_NAMES for w in NAME_WORDS.findall(names or ""))
+    def has_clutter_word(names: str | None, allowed: frozenset[str] = frozenset()) -> bool:
+        return any(w.lower() in CLUTTER_NAMES - allowed for w in NAME_WORDS.findall(names or ""))
 
     def drop_named(self) -> None:
         """Make clutter of what is named so, but not of what surrounds the article.

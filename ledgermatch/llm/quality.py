@@ -13,9 +13,8 @@ from ledgermatch.llm.words import split_words, text_blocks
 from ledgermatch.sources.tables import read_table
 
 PASSAGE_WORDS = 128
-# The model is fitted on a sample: so many labelled documents, and so many passages of each.
+# The model is fitted on a sample of so many labelled documents, each with all its passages.
 SAMPLE_DOCS = 4000
-SAMPLE_PASSAGES = 64
 # Documents with a lower score are not worth keeping.
 KEEP_SCORE = 0.3
 FEATURES = 260
@@ -121,11 +120,10 @@ class PassageAttention:
         return self
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_passages: int = SAMPLE_PASSAGES, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> PassageAttention:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> PassageAttention:
     """Fit the model on at most ``sample_docs`` labelled documents, chosen by a hash of their ids.
 
-    Of a longer document, ``sample_passages`` evenly spaced passages are used. Null labels
-    and labels of absent documents are ignored.
+    Null labels and labels of absent documents are ignored.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
     sample = known.orderBy(F.xxhash64(id_col), id_col).limit(sample_docs)
@@ -133,7 +131,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DO
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches):
             features, begins = passage_features(texts)
-            chosen = [features[a + np.unique(np.linspace(0, b - a - 1, sample_passages).astype(int))].tobytes() for a, b in zip(begins, begins[1:], strict=False)]
+            chosen = [features[a:b].tobytes() for a, b in zip(begins, begins[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(chosen, pa.binary())], ["label", "passages"])
 
     # The sample's size is bounded, so it is sent to the documents rather than these to it.

@@ -171,7 +171,8 @@ def _links(docs: DataFrame, classes: DataFrame, near: DataFrame, size: int, perc
 
     id_type = docs.schema[id_col].dataType.simpleString()
     chosen = docs.withColumn("bit", _filter_bit(id_col)).mapInArrow(sets, f"`{id_col}` {id_type}, class bigint, shingles array<bigint>")
-    found = chosen.join(searches, ["class", id_col])
+    first = searches.withColumnRenamed("class", "of").withColumnRenamed(id_col, "first")
+    found = chosen.join(first, (F.col("class") == F.col("of")) & chosen[id_col].eqNullSafe(first["first"])).drop("of", "first")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = found.withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 

@@ -28,6 +28,16 @@ def test_quality_of_odd_rows(spark):
     assert quality.score_quality(docs.limit(0), untrained).isEmpty()
 
 
+def test_quality_learns_from_a_short_passage_of_a_long_text(spark):
+    """What earned the label may be anywhere: here it is one passage of a hundred."""
+    good = " ".join(f"plain words of text number {i}" for i in range(2200))
+    bad = good[:40_000] + " " + "@#$% " * 128 + good[40_000:]
+    docs = spark.createDataFrame([(i, bad if i % 2 else good) for i in range(40)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id bigint, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
+    assert scores[0] > scores[1]
+
+
 def test_attention_gradients():
     random_values = np.random.default_rng(1)
     model, begins = quality.PassageAttention(), np.array([0, 3, 4, 9])
@@ -104,6 +114,7 @@ def test_neighbours_of_odd_rows(spark):
     ("<nav><ul><li><a>m</a></ul></nav><div class=ad>buy, now, cheap</div><article><h1>T</h1><p><b>one  two<br><p>three\xa0four</article><footer>f</footer>", "T\none two\nthree four"),
     ("<div id=page><div class='side-bar sidebar'><p>s, s, s, s, s, s</p></div><div><h2>H</h2><p>a, b<script>x()</script>, c</p><ul><li>i<li>j</ul></div>"
      "<div id=comments><p>c, c, c, c, c, c, c, c</p></div></div>", "H\na, b, c\ni\nj"),
+    ("<h1 class='site-header'>Site</h1><article><h1 class='page-header'>T</h1><p>text, text</p><h2 class='related-header'>More</h2></article>", "T\ntext, text"),
     ("<article><header><h1>T</h1></header><p>text, text</p><form><input><p>mail</p></form><aside>x</aside></article>", "T\ntext, text"),
     ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep"),
 ])

@@ -37,6 +37,13 @@ def test_similar_documents_with_null_and_repeated_rows(spark):
     assert got == [("2", 0, 2), ("3", 6, 3), ("3", 6, 3), ("None", 1, None), ("None", 6, 3)]
 
 
+def test_near_copies_without_an_id_are_linked(spark):
+    base = [letters(i) for i in range(60)]
+    rows = [(7, " ".join(base)), (None, " ".join([*base, "more"])), (None, " ".join(["first", *base])), (None, "alone it is")]
+    got = similar_documents.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((str(r.doc_id), r.component_id, r.n_links) for r in got), key=str) == sorted([("7", 7, 2), ("None", 7, 2), ("None", 7, 2), ("None", None, 0)], key=str)
+
+
 def test_connected_groups(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (120, 200), (200, 120)]
     got = {r.node: r.group for r in connected_groups(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
@@ -78,6 +85,13 @@ def test_duplicate_lines(spark):
     assert {r.doc_id: r.text for r in left.collect()} == dict(rows) | {2: "new line", 5: "---", 7: "---"}
 
 
+def test_rows_with_null_or_equal_ids_lose_their_own_lines_only(spark):
+    rows = [(None, "shared line here\nonly in the first"), (None, "quite another text\nshared line here"), (4, "one more thing\nshared line here"), (4, "shared line here\na last thing"), (5, "x y z"), (5, "x y z")]
+    left = line_dedup.drop_duplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((str(r.doc_id), r.text) for r in left.collect()) == sorted([
+        ("None", "only in the first"), ("None", "quite another text"), ("4", "one more thing\nshared line here"), ("4", "a last thing"), ("5", "x y z"), ("5", "")])
+
+
 def test_lines_of_other_numbers_stay(spark):
     """Made-up table rows: numbers count as words, so only the last row is near another one."""
     rows = [(1, "Population 12345\n10 20 30 40"), (2, "Population 98765\n11 21 31 41"), (3, "Population 12,345\n10 20 30 49")]
