@@ -200,7 +200,8 @@ def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = L
             names, rows = list(numbers), []
             for path, n in trie.spill(down_to):
                 number, _, phrase = path.partition(b"/")
-                rows.append((names[int(number)], phrase.decode(), n))
+                words = phrase.decode().split(" ", 2)
+                rows.append((names[int(number)], " ".join(words[:2]), words[2] if len(words) > 2 else None, n))
                 if len(rows) == ROWS_AT_ONCE:
                     yield _rows(rows)
                     rows = []
@@ -221,15 +222,15 @@ def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = L
                 yield from runs(held // 2)
         yield from runs(0)
 
-    runs = texts.mapInArrow(count, "lang string, phrase string, n bigint")
-    # Runs meet by the first two words of their phrases, so a prefix is merged in one place.
-    merged = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-    return merged.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n")
+    # Runs meet by the first two words of their phrases, so all that begins alike is merged in one place.
+    runs = texts.mapInArrow(count, "lang string, prefix string, rest string, n bigint").repartition("lang", "prefix")
+    merged = runs.groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("prefix") == ""))
+    return merged.select("lang", F.concat_ws(" ", "prefix", "rest").alias("phrase"), "n")
 
 
-def _rows(rows: list[tuple[str, str, int]]) -> pa.RecordBatch:
-    lang, phrase, n = zip(*rows, strict=True)
-    return pa.RecordBatch.from_arrays([pa.array(lang), pa.array(phrase), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+def _rows(rows: list[tuple[str, str, str | None, int]]) -> pa.RecordBatch:
+    lang, prefix, rest, n = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(lang), pa.array(prefix), pa.array(rest, pa.string()), pa.array(n, pa.int64())], ["lang", "prefix", "rest", "n"])
 
 
 def find_collocations(docs: DataFrame, most_words: int = MOST_WORDS, least: int = LEAST_COUNT, top: int = PHRASES_PER_LANGUAGE, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
