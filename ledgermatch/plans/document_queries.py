@@ -15,10 +15,11 @@ from ledgermatch.operators import passport as P
 from ledgermatch.operators import reconcile as R
 from ledgermatch.operators import sizing as S
 from ledgermatch.profile import PASSPORT_ALIASES
-from ledgermatch.session import materialize
+from ledgermatch.session import materialize, work_dir
 from ledgermatch.sources import json_docs as J
 from ledgermatch.sources import pages as PG
 from ledgermatch.sources import workbooks as WB
+from ledgermatch.sources.comparison_books import read_comparison_workbooks, write_comparison_workbooks
 from ledgermatch.sources.tables import read_table
 
 
@@ -99,19 +100,33 @@ def workbook_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return WB.workbook_sheet_names(_workbooks(spark, data_dir, "names"))
 
 
+def _document_report(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """The report over pages and workbooks, and the ``scope`` of every system that it covers."""
+    pages = materialize(_pages(spark, d))
+    books = materialize(_workbooks(spark, d))
+    passport = P.dedup_pages(P.fill_pages(PG.kept_rows(pages, _aliases(spark, d))))
+    recs = P.keyed(WB.load_sizing_workbooks(books))
+    sizing = P.last_record(recs, ["scope", "server_key"], ["doc_idx", "workbook_id", "row_idx"],
+                           ["server_name", "sizing", "ip"])
+    left_out = A.left_out_scopes(pages, WB.workbook_status(books))
+    scopes = pages.select("scope").unionByName(books.select("scope")).distinct()
+    return R.reconcile(passport, sizing).join(left_out, "scope", "left_anti"), scopes.join(left_out, "scope", "left_anti")
+
+
 def reconcile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: pages and workbooks of every scope to the reconciliation report.
 
     A workbook that can't be loaded contributes nothing. Scopes that would be reported
     wrongly without their failed documents are left out (see ``left_out_scopes``).
     """
-    pages = materialize(_pages(spark, data_dir))
-    books = materialize(_workbooks(spark, data_dir))
-    passport = P.dedup_pages(P.fill_pages(PG.kept_rows(pages, _aliases(spark, data_dir))))
-    recs = P.keyed(WB.load_sizing_workbooks(books))
-    sizing = P.last_record(recs, ["scope", "server_key"], ["doc_idx", "workbook_id", "row_idx"],
-                           ["server_name", "sizing", "ip"])
-    return R.reconcile(passport, sizing).join(A.left_out_scopes(pages, WB.workbook_status(books)), "scope", "left_anti")
+    return _document_report(spark, data_dir)[0]
+
+
+def comparison_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole comparison, from documents to one highlighted workbook for each system; returns what the sheets hold."""
+    path = work_dir(spark, "comparison_workbooks")
+    write_comparison_workbooks(*_document_report(spark, data_dir), path)
+    return read_comparison_workbooks(spark, path)
 
 
 def left_out_scopes(spark: SparkSession, data_dir: str) -> DataFrame:

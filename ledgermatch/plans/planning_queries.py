@@ -1,4 +1,4 @@
-"""Capacity planning and renamed servers, over the exported row tables."""
+"""Capacity planning, renamed servers and misfiled sheets, over the exported row tables."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.text import strip
+from ledgermatch.operators import sizing as S
 from ledgermatch.plans import inventory as I
-from ledgermatch.plans.inventory_queries import DEDUP_PASSPORT_SQL, DEDUP_SIZING_SQL, RECONCILE_INVENTORIES_SQL, strip_sql
+from ledgermatch.plans.inventory_queries import CONFORM_SHEET_ROWS_SQL, DEDUP_PASSPORT_SQL, DEDUP_SIZING_SQL, RECONCILE_INVENTORIES_SQL, key_sql, strip_sql
+from ledgermatch.session import materialize
 from ledgermatch.sources.tables import read_table
 
 CAPACITIES = ("cpu", "ram", "system_disk", "app_disk")
@@ -44,6 +46,29 @@ def probable_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("scope", "passport_key", "sheet_key").agg(F.bool_or(F.col("clue") == "ip").alias("by_ip"), F.bool_or(F.col("clue") == "host").alias("by_host"))
 
 
+def pair_sheets_with_passports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every sizing sheet the system whose passports name most of its servers, to catch misfiled sheets.
+
+    Servers that the same systems know are counted together, so that a name which many
+    systems use isn't paired with each of them for every sheet it is in.
+    """
+    known = I.passport_key_rows(read_table(spark, data_dir, "passport_rows")).distinct()
+    systems = F.struct(F.count("*"), F.bit_xor(F.xxhash64("scope")), F.bit_xor(F.xxhash64(F.lit("system"), "scope")))
+    alike = materialize(known.groupBy("server_key").agg(systems.alias("systems")), "servers_by_systems")
+    holders = known.join(alike, "server_key").select("systems", F.col("scope").alias("holder")).distinct()
+
+    sheet = ["scope", "doc_idx"]
+    listed = S.sheet_keys(S.conform_sheet_rows(read_table(spark, data_dir, "sheet_rows"))).select(*sheet, "server_key").distinct()
+    counted = materialize(listed.join(alike, "server_key", "left").groupBy(*sheet, "systems").agg(F.count("*").alias("n")), "sheet_servers")
+    shared = counted.join(holders, "systems").groupBy(*sheet, "holder").agg(F.sum("n").alias("shared"))
+    own = F.col("holder") == F.col("scope")
+    best = F.min(F.struct((-F.col("shared")).alias("less"), (~own).alias("other"), "holder")).alias("best")
+    found = shared.groupBy(*sheet).agg(F.sum(F.when(own, F.col("shared"))).alias("own_shared"), best)
+    return counted.groupBy(*sheet).agg(F.sum("n").alias("servers")).join(found, sheet, "left").select(
+        *sheet, "servers", F.coalesce("own_shared", F.lit(0)).cast("bigint").alias("own_shared"),
+        F.col("best.holder").alias("best_scope"), F.coalesce(-F.col("best.less"), F.lit(0)).cast("bigint").alias("best_shared"))
+
+
 CAPACITY_BY_SCOPE_SQL = f"""
 WITH stated AS (
   SELECT scope, 'passport' AS side, sizing FROM ({DEDUP_PASSPORT_SQL}) p
@@ -71,3 +96,15 @@ SELECT pc.scope, pc.server_key AS passport_key, sc.server_key AS sheet_key,
 FROM pc JOIN sc ON pc.scope = sc.scope AND (pc.ip = sc.ip OR pc.host = sc.host)
 WHERE by_ip OR by_host
 """
+
+PAIR_SHEETS_WITH_PASSPORTS_SQL = f"""
+WITH k AS (SELECT DISTINCT scope, doc_idx, {key_sql('server_name')} AS server_key FROM ({CONFORM_SHEET_ROWS_SQL}) c WHERE {key_sql('server_name')} <> ''),
+p AS (SELECT scope AS holder, server_key FROM ({DEDUP_PASSPORT_SQL}) d),
+shared AS (SELECT scope, doc_idx, holder, count(*) AS n FROM k JOIN p USING (server_key) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY scope, doc_idx ORDER BY n DESC, holder <> scope, holder) AS place FROM shared),
+sheets AS (SELECT scope, doc_idx, count(*) AS servers FROM k GROUP BY ALL)
+SELECT s.scope, s.doc_idx, s.servers::BIGINT AS servers,
+  coalesce((SELECT n FROM shared o WHERE o.scope = s.scope AND o.doc_idx = s.doc_idx AND o.holder = s.scope), 0)::BIGINT AS own_shared,
+  r.holder AS best_scope, coalesce(r.n, 0)::BIGINT AS best_shared
+FROM sheets s LEFT JOIN ranked r ON r.scope = s.scope AND r.doc_idx = s.doc_idx AND r.place = 1
+"""

@@ -67,6 +67,8 @@ MISSING_IN_PASSPORT = "missing_in_passport"
 MISSING_IN_SIZING = "missing_in_sizing"
 MISSING_IN_PASSPORT_COLOR = "FFC7CE"
 MISSING_IN_SIZING_COLOR = "ADD8E6"
+# Highlight of a matched server's differing cell.
+MISMATCH_COLOR = "FFC7CE"
 
 # Displayed report columns with their labels, in display order.
 REPORT_COLUMN_LABELS = (
