@@ -11,18 +11,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgermatch.session import materialize
 from ledgermatch.sources.tables import read_table
 
 NEIGHBOURS = 10
-CURVES = 16
+CURVES = 8
 # Each curve runs through so many directions, each cut into 2**4 steps: keys of 60 bits.
 DIRECTIONS, BITS = 15, 4
-# A curve is cut into ranges of equally many vectors; a query looks into its own range and
-# REACH more on either side. Vectors without any clusters need this much for a recall over 0.9.
-RANGES, REACH, RANGE_ROWS = 50, 2, 500
-# Queries that are sent to the tasks at once.
-QUERIES_AT_ONCE = 20_000
-ROWS_AT_ONCE = 1024
+# A curve is cut into ranges of about so many vectors, and into no more ranges than MOST_RANGES.
+RANGE_ROWS, MOST_RANGES = 1000, 10_000
+# So many queries are first compared with every vector, to learn how far along the curves this
+# share of their neighbours lies.
+SAMPLE_QUERIES, SAMPLE_RECALL = 200, 0.95
+# Vectors, and queries, that meet in one group at most; larger ranges are split.
+ROWS_AT_ONCE = 4000
+# Numbers that are held at once while distances are measured.
+NUMBERS_AT_ONCE = 1 << 22
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -69,7 +73,7 @@ class Curves:
 
     def ranges(self, vectors: np.ndarray) -> np.ndarray:
         """The range of each vector (row) on each curve (column)."""
-        return np.stack([np.searchsorted(c, k, side="right") for c, k in zip(self.cuts, self.keys(vectors), strict=True)], 1).astype(np.int8)
+        return np.stack([np.searchsorted(c, k, side="right") for c, k in zip(self.cuts, self.keys(vectors), strict=True)], 1).astype(np.int32)
 
 
 def _usable(vector: Column, size: int | None = None) -> Column:
@@ -83,7 +87,7 @@ def _vectors(column: pa.ListArray, size: int) -> np.ndarray:
 
 
 def lay_curves(vectors: DataFrame, size: int, curves: int = CURVES) -> Curves:
-    """Fit the grids and ranges to all of ``vectors`` (id, vector)."""
+    """Fit the grids and ranges to all of ``vectors`` (id, vector, ...)."""
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,91 +107,132 @@ def lay_curves(vectors: DataFrame, size: int, curves: int = CURVES) -> Curves:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(k) for k in found.keys(_vectors(batch.column(1), size))], [f"k{c}" for c in range(curves)])
 
-    ranges = int(min(RANGES, max(1, n[0] // RANGE_ROWS)))
+    ranges = int(min(MOST_RANGES, max(1, n[0] // RANGE_ROWS)))
     parts = [i / ranges for i in range(1, ranges)] or [0.5]
-    cuts = vectors.mapInArrow(keys, ", ".join(f"k{c} bigint" for c in range(curves))).agg(*(F.percentile_approx(f"k{c}", parts, 2000) for c in range(curves))).first()
+    cuts = vectors.mapInArrow(keys, ", ".join(f"k{c} bigint" for c in range(curves))).agg(*(F.percentile_approx(f"k{c}", parts, max(2000, 20 * ranges)) for c in range(curves))).first()
     found.cuts = [np.array(c if ranges > 1 else [], np.int64) for c in cuts]
     return found
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, id_col: str = "vec_id", vector_col: str = "embedding", at_once: int = QUERIES_AT_ONCE) -> DataFrame:
+def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Row of the query, row of the vector, and distance, for the ``k`` nearest others of each query."""
+    found = []
+    squares, last = (vectors**2).sum(1), min(k, len(ids) - 1)
+    step = max(1, NUMBERS_AT_ONCE // vectors.size)
+    for at in range(0, len(queries), step):
+        some = queries[at : at + step]
+        # A rough distance first; what can be among the best is measured exactly.
+        both = (some**2).sum(1)[:, None] + squares
+        rough, slack = both - 2 * some @ vectors.T, 1e-9 * both
+        enough = np.partition(rough + slack, last, axis=1)[:, last, None]  # one more than k: a query may meet itself
+        q, v = np.nonzero((rough - slack <= enough) & (query_ids[at : at + step, None] != ids))
+        score = np.sqrt(((vectors[v] - some[q]) ** 2).sum(1))
+        order = np.lexsort((ids[v], score, q))
+        q, v, score = q[order], v[order], score[order]
+        first = np.arange(len(q)) - np.searchsorted(q, q) < k
+        found.append((q[first] + at, v[first], score[first]))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def _reach(placed: DataFrame, size: int, k: int) -> int | None:
+    """How many ranges away neighbours lie on the curve that brings them closest; None without queries.
+
+    A sample of the queries is compared with every vector for this.
+    """
+    sample = placed.where("query").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).select("id", "vector", "ranges").toArrow().combine_chunks()
+    if not sample.num_rows:
+        return None
+    query_ids, queries = sample["id"].to_numpy(), _vectors(sample["vector"].combine_chunks(), size)
+    places = np.array(sample["ranges"].to_pylist())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                ids, ranges = batch.column(0).to_numpy(), batch.column(2).flatten().to_numpy().reshape(batch.num_rows, -1)
+                q, v, score = _best(query_ids, queries, ids, _vectors(batch.column(1), size), k)
+                away = np.abs(places[q] - ranges[v]).min(1)
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids[v]), pa.array(score), pa.array(away.astype(np.int32))], ["query_id", "id", "score", "away"])
+
+    near = placed.select("id", "vector", "ranges").mapInArrow(search, "query_id bigint, id bigint, score double, away int")
+    best = near.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))).where(F.col("rank") <= k)
+    return int(best.agg(F.ceil(F.coalesce(F.percentile("away", F.lit(SAMPLE_RECALL)), F.lit(0.0)))).first()[0])
+
+
+def _meetings(placed: DataFrame, reach: int, at_once: int) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries, each with the groups (``curve``, ``range``, ``part``, ``query_part``) where they meet.
+
+    A vector goes to its range of each curve, a query also to those up to ``reach`` away.
+    Where more than ``at_once`` of either would meet, as copies of one vector do, both are
+    dealt out to parts, and every part of one side meets every part of the other.
+    """
+    along = placed.select("id", "vector", "query", F.posexplode("ranges").alias("curve", "range"))
+    in_reach = Window.partitionBy("curve").orderBy("range").rangeBetween(-reach, reach)
+    counts = along.groupBy("curve", "range").agg(F.count("*").alias("n"), F.count_if("query").alias("queries")).withColumn("queries", F.sum("queries").over(in_reach))
+    parts = counts.where("queries > 0").select("curve", "range", F.ceil(F.col("n") / at_once).alias("parts"), F.ceil(F.col("queries") / at_once).alias("query_parts"))
+    parts = F.broadcast(parts)  # at most CURVES * MOST_RANGES rows
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    stored = along.select("id", "vector", "curve", "range").join(parts, ["curve", "range"])
+    visits = F.explode(F.sequence(F.col("range") - reach, F.col("range") + reach))
+    asked = along.where("query").select("id", "vector", "curve", visits.alias("range")).join(parts, ["curve", "range"])
+    return (stored.select("id", "vector", "curve", "range", dealt("parts").alias("part"), each("query_parts").alias("query_part")),
+            asked.select("id", "vector", "curve", "range", each("parts"), dealt("query_parts")).toDF("query_id", "query_vector", "curve", "range", "part", "query_part"))
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, id_col: str = "vec_id", vector_col: str = "embedding", at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """Find the ``k`` nearest other vectors (Euclidean) of each query row.
 
     Vectors are laid along several Hilbert curves, each through other random directions
-    and on a shifted grid. Whatever lies in a neighbouring range on any of the curves is
-    compared in double precision. Vectors stay where they are read: queries are sent to
-    them in blocks of about ``at_once``, and each task returns its ``k`` best a query.
+    and on a shifted grid, and each curve is cut into ranges. Queries visit their own range
+    of each curve and its neighbours, where they are compared in double precision; the best
+    of all ranges and curves stay. How many neighbouring ranges that takes is learned from
+    a sample of queries: few where vectors form clusters, many where they don't.
 
     Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``score`` (the distance), ties
     by smaller id. Null or zero vectors, those with null or non-finite components or of
-    another length than most, and rows without an id take no part. Repeated rows count
-    once; other columns are ignored.
+    another length than most, and rows without an id take no part. Of rows with one id,
+    that with the smallest vector counts; other columns are ignored.
     """
-    spark = vectors.sparkSession
     usable = vectors.where(F.col(id_col).isNotNull() & _usable(F.col(vector_col)))
     sizes = usable.groupBy(F.size(vector_col).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    schema = f"query_id bigint, `{id_col}` bigint, score double"
+    nothing = vectors.sparkSession.createDataFrame([], f"query_id bigint, rank int, `{id_col}` bigint, score double")
     if sizes is None:
-        return spark.createDataFrame([], f"query_id bigint, rank int, `{id_col}` bigint, score double")
+        return nothing
     size = sizes["size"]
-    usable = usable.where(F.size(vector_col) == size)
-    chosen = usable.select(F.col(id_col).cast("long").alias(id_col), vector_col)
+    chosen = usable.where(F.size(vector_col) == size).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
     curves = lay_curves(chosen, size)
 
-    queries = usable.where(is_query).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    blocks = max(1, math.ceil(queries.count() / at_once))
-    found = []
-    for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).dropDuplicates(["id"]).toArrow()
-        if rows.num_rows:
-            sent = spark.sparkContext.broadcast((rows["id"].to_numpy(), _vectors(rows["vector"].combine_chunks(), size)))
-            found.append(chosen.mapInArrow(_searcher(sent, curves, size, k, id_col), schema))
-    if not found:
-        return spark.createDataFrame([], f"query_id bigint, rank int, `{id_col}` bigint, score double")
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    best = Window.partitionBy("query_id").orderBy("score", id_col)
-    return every.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
-
-
-def _searcher(sent, curves: Curves, size: int, k: int, id_col: str):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = sent.value
-        places, norms = curves.ranges(queries), (queries**2).sum(1)
-        best = np.full((len(queries), k), np.inf)
-        best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                ids, vectors = part.column(0).to_numpy(), _vectors(part.column(1), size)
-                ranges, squares = curves.ranges(vectors), (vectors**2).sum(1)
-                for low in range(0, len(queries), ROWS_AT_ONCE):
-                    block = slice(low, low + ROWS_AT_ONCE)
-                    near = np.zeros((len(queries[block]), len(ids)), bool)
-                    for c in range(ranges.shape[1]):
-                        near |= np.abs(places[block, c, None] - ranges[None, :, c]) <= REACH
-                    near &= query_ids[block, None] != ids
-                    # A rough distance first; what can be among the best is measured exactly.
-                    both = norms[block, None] + squares
-                    rough = both - 2 * queries[block] @ vectors.T - 1e-9 * both
-                    for q, v in _by_row(near & (rough <= best[block, -1:] ** 2)):
-                        score = np.sqrt(((vectors[v] - queries[low + q]) ** 2).sum(1))
-                        merged, merged_ids = np.append(best[low + q], score), np.append(best_ids[low + q], ids[v])
-                        _, first = np.unique(merged_ids, return_index=True)
-                        first = np.append(first, np.flatnonzero(merged_ids == np.iinfo(np.int64).max)[1:])
-                        order = first[np.lexsort((merged_ids[first], merged[first]))][:k]
-                        best[low + q, : len(order)], best_ids[low + q, : len(order)] = merged[order], merged_ids[order]
-        q, r = np.nonzero(np.isfinite(best))
-        yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(best_ids[q, r]), pa.array(best[q, r])], ["query_id", id_col, "score"])
-
-    return search
-
-
-def _by_row(mask: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Rows of a mask that have any set, with the columns that are."""
-    for row in np.flatnonzero(mask.any(1)):
-        yield int(row), np.flatnonzero(mask[row])
+            ranges = pa.array(list(curves.ranges(_vectors(batch.column(1), size))), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ranges], ["id", "vector", "query", "ranges"])
+
+    kind = chosen.schema["vector"].dataType.simpleString()
+    once = chosen.groupBy("id").agg(F.min("vector").alias("vector"), F.max("query").alias("query"))
+    placed = materialize(once.mapInArrow(place, f"id bigint, vector {kind}, query boolean, ranges array<int>"), "vectors_on_curves")
+    reach = _reach(placed, size, k)
+    if reach is None:
+        return nothing
+
+    def compare(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        ids, query_ids = stored["id"].to_numpy(), asked["query_id"].to_numpy()
+        q = v = np.zeros(0, np.int64)
+        score = np.zeros(0)
+        if len(ids) and len(query_ids):
+            q, v, score = _best(query_ids, _vectors(asked["query_vector"].combine_chunks(), size), ids, _vectors(stored["vector"].combine_chunks(), size), k)
+        return pa.table({"query_id": query_ids[q], "id": ids[v], "score": score})
+
+    group = ["curve", "range", "part", "query_part"]
+    stored, asked = _meetings(placed, reach, at_once)
+    found = stored.groupBy(*group).cogroup(asked.groupBy(*group)).applyInArrow(compare, "query_id bigint, id bigint, score double")
+    best = Window.partitionBy("query_id").orderBy("score", "id")
+    ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,18 @@ def test_neighbours_reach_their_recall_without_clusters(spark):
     assert len(found) == 100 and recall(vectors, found) >= 0.9
 
 
+def test_neighbours_of_clustered_vectors_and_many_copies(spark):
+    """A third of the vectors are equal, so one range of each curve is far larger than the others."""
+    random = np.random.default_rng(4)
+    x = random.normal(size=(60, 16))[random.integers(0, 60, 9000)] + 0.1 * random.normal(size=(9000, 16))
+    x[:3000] = x[0]
+    vectors = [(i, v.tolist()) for i, v in enumerate(x)]
+    df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>").repartition(5)
+    found = by_query(neighbours.nearest(df, df["vec_id"] % 100 == 0, at_once=700))
+    assert len(found) == 90 and recall(vectors, found) >= 0.9
+    assert [r.vec_id for r in found[200]] == list(range(10))
+
+
 def test_neighbours_of_odd_rows(spark):
     good = [(i, [float(i % 3), 1.0]) for i in range(8)]
     odd = [(100, None), (200, [0.0, 0.0]), (300, [math.nan, 1.0]), (400, [math.inf, 1.0]), (500, [None, 1.0]), (600, [1.0]), (None, [1.0, 1.0]), (0, [0.0, 1.0])]
