@@ -87,6 +87,9 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
         fs.delete(path, True)
 
 
+# Deletes what a query shuffled as soon as it ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The fresh folder that each table of ``materialize`` was written to.
 _folders: WeakKeyDictionary = WeakKeyDictionary()
 
@@ -97,11 +100,18 @@ def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
     Cuts the lineage (a lost executor re-reads the written copy instead of recomputing
     the plan) and lets several branches read one evaluation. A written table is used
     rather than ``Dataset.checkpoint``, which evaluates the plan twice: once for its
-    count and again to write the checkpoint files.
+    count and again to write the checkpoint files. Nothing needs the shuffled rows once
+    the copy stands, so they are deleted at once.
     """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    table = df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    table = spark.read.parquet(path)
     _folders[table] = path
     return table
 
