@@ -22,7 +22,7 @@ SECTION_TYPE = ("struct<section_idx:int,title:string,has_table:boolean,table_has
                 "header_cells:array<string>,grid:array<array<string>>>")
 DECODED_SCHEMA = f"page_id bigint, scope string, doc_idx int, error string, sections array<{SECTION_TYPE}>"
 
-# Pages decoded per output Arrow batch; pages are whole documents, so batches stay small.
+# Pages taken from an Arrow batch at a time, and put into one; pages are whole documents, so these stay few.
 PAGES_PER_BATCH = 64
 
 
@@ -49,17 +49,13 @@ def decode_pages(pages: DataFrame, section_tag: str = pagedecode.SECTION_TAG,
 
     def run(batches):
         import pyarrow as pa
-        out = []
         for batch in batches:
-            cols = batch.to_pydict()
-            for pid, scope, doc_idx, html in zip(cols["page_id"], cols["scope"], cols["doc_idx"], cols["html"]):
-                error, sections = decode(html, section_tag, section_class, title_tag, max_colspan, table_rows)
-                out.append({"page_id": pid, "scope": scope, "doc_idx": doc_idx, "error": error, "sections": sections})
-                if len(out) >= PAGES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(out, schema=schema)
-                    out = []
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+            for at in range(0, batch.num_rows, PAGES_PER_BATCH):
+                out = []
+                for page in zip(*(column.to_pylist() for column in batch.slice(at, PAGES_PER_BATCH).columns)):
+                    error, sections = decode(page[3], section_tag, section_class, title_tag, max_colspan, table_rows)
+                    out.append({"page_id": page[0], "scope": page[1], "doc_idx": page[2], "error": error, "sections": sections})
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return pages.select("page_id", "scope", "doc_idx", "html").mapInArrow(run, DECODED_SCHEMA)
 

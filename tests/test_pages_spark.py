@@ -1,5 +1,8 @@
 """Page-level queries on made-up pages: sections, summaries, errors, header bindings, alias usage."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from ledgermatch.profile import PASSPORT_ALIASES
@@ -60,3 +63,26 @@ def test_rows_follow_alias_rules(decoded):
     rows = PG.passport_rows_from_pages(decoded, PASSPORT_ALIASES).where("page_id = 1").collect()
     assert [(r.section_idx, r.row_idx, r.component, r.server_name, r.ip, r.sizing) for r in rows] == [
         (0, 1, "c", "a", "2", "t")]
+
+
+def test_pages_of_a_large_batch_are_decoded_a_few_at_a_time():
+    class Pages:
+        """Takes the function that tasks run, instead of running it."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    html = '<div class="innerCell"><h3>Prod</h3></div>' + " " * 20_000
+    n = 3_000
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "scope": ["s"] * n, "doc_idx": [0] * n, "html": [html] * n})
+    tracemalloc.start()
+    try:
+        decoded = [(out.num_rows, out["page_id"][0].as_py()) for out in PG.decode_pages(Pages())(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(rows for rows, _ in decoded) == n and decoded[-1][1] == n - decoded[-1][0]
+    assert peak < 10_000_000  # all texts at once are 60 MB
