@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.profile import MATCHED, MISMATCH_COLOR, MISSING_IN_PASSPORT_COLOR, MISSING_IN_SIZING_COLOR, REPORT_BLOCK_TITLES, REPORT_COLUMN_LABELS
 from ledgermatch.session import discard, materialize
-from ledgermatch.sources.sinks import EXACT_CSV, READ_EXACT_CSV
+from ledgermatch.sources.sinks import EXACT_CSV, READ_EXACT_CSV, storage_address
 from ledgermatch.sources.workbookdecode import MAIN_NS, PKG_REL_NS, REL_NS
 
 SHEET = "xl/worksheets/sheet1.xml"
@@ -85,7 +85,7 @@ def write_comparison_workbooks(report: DataFrame, scopes: DataFrame, path: str)
         "file", F.lit(-1).alias("block"), F.lit(WIDTHS).alias("kind"), F.lit("").alias("server_key"), "cells", F.lit(None).cast("array<string>").alias("styles"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = lines.unionByName(first).repartition(tasks, "file").sortWithinPartitions("file", "block", "kind", "server_key")
-    dealt.mapInArrow(_book_writer(_address(spark, path)), "file string").write.format("noop").mode("overwrite").save()
+    dealt.mapInArrow(_book_writer(storage_address(spark, path)), "file string").write.format("noop").mode("overwrite").save()
     discard(lines, scopes)
 
 
@@ -96,13 +96,7 @@ def read_comparison_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """
     books = spark.read.options(**READ_EXACT_CSV, pathGlobFilter="*.csv").schema("scope string, file string").csv(path)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return books.repartition(tasks, "file").mapInArrow(_book_reader(_address(spark, path)), "scope string, line int, cells array<string>, fills array<string>")
-
-
-def _address(spark: SparkSession, path: str) -> str:
-    """The whole address of a path that may lack the scheme of its storage."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toUri().toString()
+    return books.repartition(tasks, "file").mapInArrow(_book_reader(storage_address(spark, path)), "scope string, line int, cells array<string>, fills array<string>")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -2,8 +2,11 @@
 
 import json
 import os
+import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgermatch.operators import reconcile as R
 from ledgermatch.plans import inventory_queries as Q
 from ledgermatch.profile import REPORT_COLUMN_LABELS
@@ -125,3 +128,14 @@ def test_scope_reports_keep_every_value(spark):
     assert sorted((r.scope, r.status, *r[3:]) for r in back) == sorted(rows)
     for scope in ("007", ""):
         assert [r.server_key for r in sorted((r for r in back if r.scope == scope), key=lambda r: r.line)] == sorted(r[2] for r in rows if r[0] == scope)
+
+
+def test_scope_reports_of_many_systems(spark):
+    """Names come from the files' own paths: Spark's search for partitions takes a time that grows with their square."""
+    out = tempfile.mkdtemp(prefix="many-systems-test-")
+    values = [F.lit("v").alias(c) for c, _ in REPORT_COLUMN_LABELS]
+    report = spark.range(300).select(F.concat(F.lit("50%+é "), "id").alias("scope"), F.lit("matched").alias("status"), *values)
+    sinks.write_scope_reports(report, f"{out}/report")
+    back = sinks.read_scope_reports(spark, f"{out}/report")
+    assert sorted(r.scope for r in back.collect()) == sorted(r.scope for r in report.collect())
+    assert not re.search(r"FileScan csv \[[^\]]*scope#", back._jdf.queryExecution().executedPlan().toString())
