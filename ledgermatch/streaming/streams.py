@@ -8,8 +8,9 @@ be stopped and restarted (or lose executors) without losing or duplicating rows:
 * ``page_ingest`` decodes whole pages inside ``foreachBatch`` and writes each batch to
   its own ``batch_id`` partition with overwrite, so a replayed batch replaces itself.
 * ``reconcile_scopes`` merges each batch into the keyed inventories of both sides, which
-  last between batches, and replaces the report rows of the scopes that the batch touched
-  (dynamic partition overwrite). A scope's earlier rows are never read again.
+  last between batches, and replaces the report rows of the scopes that the batch touched.
+  The report is a table of complete copies, as the inventories are, so that the number of
+  its files doesn't grow with the number of scopes, and a batch takes effect in one step.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
 
 def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: str, out: str, checkpoint: str,
                      trigger_once: bool = True):
-    """Keep ``out/report`` (partitioned by scope) equal to the report over all rows seen so far."""
+    """Keep the report in ``out/report`` (see ``read_report``) equal to the one over all rows seen so far."""
     p = spark.readStream.schema(spark.read.parquet(passport_source).schema).parquet(passport_source)
     s = spark.readStream.schema(spark.read.parquet(sheet_source).schema).parquet(sheet_source)
     both = _tagged(p.select(*PASSPORT_ROW_COLUMNS), "passport").unionByName(
@@ -112,9 +113,8 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
         scopes = batch.select("scope").distinct()
         passport = U.read_inventory(spark, f"{out}/passport/inventory", U.PASSPORT_COLUMNS).join(scopes, "scope", "left_semi")
         sizing = U.read_inventory(spark, f"{out}/sizing", U.SIZING_COLUMNS).join(scopes, "scope", "left_semi")
-        # The scope stays a data column; its copy names the partition that one scope's rows replace.
-        R.reconcile(passport, sizing).withColumn("scope_part", F.col("scope")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("scope_part").parquet(f"{out}/report")
+        others = read_report(spark, out).join(scopes, "scope", "left_anti")
+        U.publish(others.unionByName(R.reconcile(passport, sizing)), f"{out}/report")
 
     def per_batch(batch: DataFrame, batch_id: int):
         batch.persist()
@@ -126,15 +126,17 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
 
 REPORT_SCHEMA = ("scope string, server_key string, sheet_ip string, passport_ip string, sheet_sizing string, "
                  "passport_sizing string, passport_source string, status string, status_rank int, "
-                 "ip_mismatch boolean, sizing_mismatch boolean, mismatched_fields array<string>, row_color string, "
-                 "scope_part string")
+                 "ip_mismatch boolean, sizing_mismatch boolean, mismatched_fields array<string>, row_color string")
 SHEET_ROWS_SCHEMA = ("row_id bigint, scope string, doc_idx int, row_idx int, server_name string, sizing string, "
                      "ip string")
 SHEET_QUARANTINE_SCHEMA = "row_id bigint, scope string, doc_idx int, row_idx int, missing_columns array<string>"
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").select(*R.REPORT_COLUMNS)
+    """The report after the last batch; an empty one before the first."""
+    newest = U.newest_copy(spark, f"{out}/report")
+    report = spark.read.schema(REPORT_SCHEMA).parquet(newest) if newest else spark.createDataFrame([], REPORT_SCHEMA)
+    return report.select(*R.REPORT_COLUMNS)
 
 
 def read_sheet_rows(spark: SparkSession, out: str) -> DataFrame:

@@ -50,6 +50,19 @@ def test_reconcile_stream_with_restarts(spark, data_root):
     assert same(ST.read_report(spark, f"{work}/out"), I.reconcile_inventories(prows, srows))
 
 
+def test_report_stream_writes_few_files_for_many_scopes(spark):
+    """A folder for each scope took most of the time of a batch."""
+    work = tempfile.mkdtemp(prefix="many-scopes-test-")
+    sheets = spark.range(500).selectExpr("id row_id", "concat('scope ', id) scope", "0 doc_idx", "1 row_idx", "array('Имя сервера') header", "array('h') cells", "timestamp'2024-01-01' exported_at")
+    passports = spark.range(500).selectExpr("id row_id", "concat('scope ', id) scope", "0 doc_idx", "0 section_idx", "'s' section", "1 row_idx", "'' component", "'' role", "'h' server_name", "'' ip", "'' sizing", "timestamp'2024-01-01' exported_at")
+    passports.write.parquet(f"{work}/passports")
+    sheets.write.parquet(f"{work}/sheets")
+    ST.reconcile_scopes(spark, f"{work}/passports", f"{work}/sheets", f"{work}/out", f"{work}/ckpt").awaitTermination()
+    report = ST.read_report(spark, f"{work}/out")
+    assert report.select("scope").distinct().count() == 500
+    assert len(report.inputFiles()) < 50
+
+
 def test_sheet_stream_exactly_once(spark, data_root):
     d = f"{data_root}/odd"
     rows = read_table(spark, d, "sheet_rows")
