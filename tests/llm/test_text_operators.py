@@ -107,6 +107,14 @@ def test_near_lines_of_many_kinds_keep_one(spark):
     assert found.where("kept_id = 0").count() >= 90 and found.where("doc_id = 0").isEmpty()
 
 
+def test_all_lines_count_for_how_common_words_are(spark):
+    """Each of these lines has a word of its own and one that all share, whatever their hashes are."""
+    own, shared = range(line_dedup.FIRST_CODE, line_dedup.FIRST_CODE + 40), chr(line_dedup.FIRST_CODE + 100)
+    lines = spark.createDataFrame([(i, chr(code) + shared) for i, code in enumerate(own)], "line bigint, code string")
+    table = spark.range(1).select(line_dedup._commonness(lines).alias("n")).first().n
+    assert table[:41] == [1] * 40 + [0] and table[100] == (40).bit_length()
+
+
 def test_near_lines_are_all_found(spark):
     """Lines of 8 to 60 words, with as many edits as the threshold allows and one more, against brute force."""
     rnd = random.Random(3)
