@@ -114,7 +114,7 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
         passport = U.read_inventory(spark, f"{out}/passport/inventory", U.PASSPORT_COLUMNS).join(scopes, "scope", "left_semi")
         sizing = U.read_inventory(spark, f"{out}/sizing", U.SIZING_COLUMNS).join(scopes, "scope", "left_semi")
         others = read_report(spark, out).join(scopes, "scope", "left_anti")
-        U.publish(others.unionByName(R.reconcile(passport, sizing)), f"{out}/report")
+        U.publish(others.unionByName(R.reconcile(passport, sizing)), f"{out}/report", buckets=None)
 
     def per_batch(batch: DataFrame, batch_id: int):
         batch.persist()

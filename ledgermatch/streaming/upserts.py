@@ -14,6 +14,9 @@ at a time.
   that the batch touches; those from other documents stay as they are.
 
 Replaying a batch leaves the winners as they were.
+
+Copies of inventories are bucketed by their key, so that a merge shuffles what is new but
+not the records that are there already.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators import passport as P
 from ledgermatch.operators import sizing as S
-from ledgermatch.session import remove_folder, scratch_scope
+from ledgermatch.session import materialize, remove_folder, scratch_scope
 
 PASSPORT_COLUMNS = ("scope", "server_key", "server_name", "ip", "sizing", "section", "doc_idx", "section_idx",
                     "group_idx", "row_idx")
@@ -36,7 +39,10 @@ POSITION_COLUMNS = ("scope", "doc_idx", "section_idx", "row_idx", "section", "co
 KEY = ["scope", "server_key"]
 DOCUMENT = ["scope", "doc_idx"]
 
-COPY_NAME = re.compile(r"copy-(\d{9})-[0-9a-f]{32}")
+# Buckets of an inventory's copies. Names of copies say how many they have; those without any are plain files.
+BUCKETS = 32
+
+COPY_NAME = re.compile(r"copy-(\d{9})-[0-9a-f]{32}(?:-buckets-(\d+))?")
 # Copies that this process wrote. Only these are ever deleted, and only once two newer ones exist,
 # so that a reader has until the merge after next to finish.
 _own_copies: dict[str, list[str]] = {}
@@ -60,13 +66,20 @@ def newest_copy(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{done[-1]}" if done else None
 
 
-def publish(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as the next copy of the table in ``folder``."""
+def publish(df: DataFrame, folder: str, buckets: int | None = BUCKETS) -> None:
+    """Write ``df`` as the next copy of the table in ``folder``, in so many buckets of ``KEY`` or as plain files."""
     spark = df.sparkSession
     done = _complete_copies(spark, folder)
     number = int(COPY_NAME.fullmatch(done[-1])[1]) + 1 if done else 1
     path = f"{folder}/copy-{number:09d}-{uuid.uuid4().hex}"
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if buckets:
+        # Spark writes buckets only for tables of the catalog; dropping this one leaves its files in place.
+        path, name = f"{path}-buckets-{buckets}", f"copy_{uuid.uuid4().hex}"
+        writer.format("parquet").bucketBy(buckets, *KEY).option("path", path).saveAsTable(name)
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        writer.parquet(path)
     own = _own_copies.setdefault(folder, [])
     own.append(path)
     while len(own) > 2:
@@ -77,7 +90,7 @@ def _columns_schema(columns) -> str:
     return ", ".join(f"{c} {'int' if c in INT_COLUMNS else 'string'}" for c in columns)
 
 
-INT_COLUMNS = ("doc_idx", "section_idx", "group_idx", "row_idx")
+INT_COLUMNS = ("doc_idx", "section_idx", "group_idx", "row_idx", "is_new")
 
 
 def read_inventory(spark: SparkSession, folder: str, columns) -> DataFrame:
@@ -85,14 +98,28 @@ def read_inventory(spark: SparkSession, folder: str, columns) -> DataFrame:
     path = newest_copy(spark, folder)
     if path is None:
         return spark.createDataFrame([], _columns_schema(columns))
-    return spark.read.schema(_columns_schema(columns)).parquet(path)
+    buckets = COPY_NAME.fullmatch(path.rsplit("/", 1)[1])[2]
+    if not buckets:
+        return spark.read.schema(_columns_schema(columns)).parquet(path)
+    name = f"copy_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} ({_columns_schema(columns)}) USING parquet OPTIONS (path = :path) "
+              f"CLUSTERED BY ({', '.join(KEY)}) INTO {buckets} BUCKETS", {"path": path})
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def _merged(old: DataFrame, new: DataFrame, order: list[str], columns) -> DataFrame:
+    """The greatest record of each key; ``old`` stays in its buckets, which ``new`` is dealt to."""
+    both = old.unionByName(new.repartition(BUCKETS, *KEY))
+    return P.last_record(both, KEY, order, [c for c in columns if c not in KEY])
 
 
 def merge_sizing_batch(spark: SparkSession, sheet_rows: DataFrame, folder: str) -> None:
     """Merge one batch of exported sheet rows into the keyed sizing inventory in ``folder``."""
     new = S.dedup_sizing(S.conform_sheet_rows(sheet_rows))
-    both = read_inventory(spark, folder, SIZING_COLUMNS).unionByName(new)
-    publish(P.last_record(both, KEY, ["doc_idx", "row_idx"], ["server_name", "sizing", "ip", "doc_idx", "row_idx"]), folder)
+    old = read_inventory(spark, folder, SIZING_COLUMNS)
+    publish(_merged(old, new, ["doc_idx", "row_idx"], SIZING_COLUMNS), folder)
 
 
 def merge_passport_batch(spark: SparkSession, passport_rows: DataFrame, folder: str) -> None:
@@ -104,12 +131,14 @@ def merge_passport_batch(spark: SparkSession, passport_rows: DataFrame, folder:
     positions, inventory = f"{folder}/positions", f"{folder}/inventory"
     with scratch_scope(spark, "merge_passport_batch"):
         P.positions(passport_rows).select(*POSITION_COLUMNS).write.mode("append").parquet(positions)
-        touched = passport_rows.select(*DOCUMENT).distinct()
+        # Written first, so that Spark knows how small it is and needn't shuffle all positions to join them.
+        touched = materialize(passport_rows.select(*DOCUMENT).distinct(), "touched_documents")
         known = spark.read.schema(_columns_schema(POSITION_COLUMNS)).parquet(positions)
         new = P.dedup_passport(known.join(touched, DOCUMENT, "left_semi")).select(*PASSPORT_COLUMNS)
-        others = read_inventory(spark, inventory, PASSPORT_COLUMNS).join(touched, DOCUMENT, "left_anti")
-        order = ["doc_idx", "section_idx", "group_idx", "row_idx"]
-        publish(P.last_record(others.unionByName(new), KEY, order, [c for c in PASSPORT_COLUMNS if c not in KEY]), inventory)
+        # Copies don't hold this column, so it is null in old records: of a document's records, the new one replaces the old one.
+        old = read_inventory(spark, inventory, (*PASSPORT_COLUMNS, "is_new"))
+        new = new.withColumn("is_new", F.lit(1))
+        publish(_merged(old, new, ["doc_idx", "is_new", "section_idx", "group_idx", "row_idx"], PASSPORT_COLUMNS), inventory)
 
 
 def export_batches(rows: DataFrame, unit: str = "month") -> list:

@@ -100,6 +100,23 @@ def test_upserts_any_order_with_replay(spark, data_root):
         assert same(U.read_inventory(spark, path, cols), expected.select(*cols))
 
 
+def test_merges_leave_old_records_where_they_are(spark, data_root, tmp_path, monkeypatch):
+    """Nothing is shuffled after the new records have joined the old ones."""
+    d = f"{data_root}/sf0.001"
+    plans, publish = [], U.publish
+
+    def noting(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        publish(df, *args)
+
+    monkeypatch.setattr(U, "publish", noting)
+    for table, merge in (("passport_rows", U.merge_passport_batch), ("sheet_rows", U.merge_sizing_batch)):
+        for half in (0, 1):
+            merge(spark, read_table(spark, d, table).where(F.col("doc_idx") % 2 == half), f"{tmp_path}/{table}")
+        merging, sources = plans[-1].split("Union", 1)
+        assert "Exchange" not in merging and "Exchange" in sources
+
+
 def test_merges_that_stop_midway_lose_nothing(spark, data_root, monkeypatch):
     """A task fails while a copy is written, or the job ends between its steps; the same batch then goes through."""
     d = f"{data_root}/sf0.001"
