@@ -187,7 +187,9 @@ def reconcile_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def passport_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passport of the row exports as one nested, labelled JSON document."""
     rows = read_table(spark, data_dir, "passport_rows")
-    nested = P.nest_passports(P.sections_of(rows), P.group_vms(P.passport_vms(rows)))
+    # A section ends up in one record, so its servers may as well meet before they are grouped: they are shuffled once.
+    vms = P.passport_vms(rows).repartition(*P.SEC)
+    nested = P.nest_passports(P.sections_of(rows), P.group_vms(vms))
     return J.passport_document_json(nested).select("scope", "doc_idx", "body")
 
 

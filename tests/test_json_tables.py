@@ -112,3 +112,10 @@ def test_export_passport_table_matches_python(spark, data_root, scale):
                   for r in passport_rows_by_hand(_docs(d, "passport_json")) if r[4] != "" and r[9] != "")
     got = sorted(tuple(r) for r in Q.export_passport_table(spark, d).collect())
     assert got == want
+
+
+def test_passport_export_shuffles_servers_by_section_once(spark, data_root):
+    """They are dealt out by section before they are grouped, and not again by component and role."""
+    plan = Q.passport_json_export(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    grouping = plan.split("REPARTITION_BY_COL")
+    assert len(grouping) == 2 and grouping[0].count("Exchange hashpartitioning") == 3
