@@ -1,7 +1,7 @@
 """Data-quality audits over the two inventories and their source documents.
 
 All are aggregations with map-side partial combine; distinct counts over a hot key are
-planned by Spark as two-level aggregations, so no key's rows meet in one task.
+taken in two levels, so no key's rows meet in one task.
 """
 
 from __future__ import annotations
@@ -13,35 +13,38 @@ from ledgermatch.functions.text import is_blank, normalize_key, strip
 from ledgermatch.operators.ranking import max_before
 
 
+def _repeated_servers(places: DataFrame, positions: DataFrame, value: str, n_values: str) -> DataFrame:
+    """Keys of ``places`` with several occurrences, and how many different values their positions have.
+
+    Each distinct count is an aggregation of its own: several in one make a copy of every
+    position for each of them, which a task then has to hold.
+    """
+    key = ["scope", "server_key"]
+    values = positions.select(*key, value).distinct().groupBy(*key).agg(F.count(value).alias(n_values))
+    both = places.unionByName(values, allowMissingColumns=True)
+    counts = [c for c in both.columns if c not in key]
+    return both.groupBy(*key).agg(*[F.sum(c).alias(c) for c in counts]).where(F.col("occurrences") > 1)
+
+
 def duplicate_passport_servers(vms: DataFrame) -> DataFrame:
     """Keys named at more than one passport position of a scope."""
     k = vms.withColumn("server_key", normalize_key("server_name")).where(F.col("server_key") != "")
     pos = k.groupBy("scope", "server_key", "doc_idx", "section_idx", "row_idx").agg(F.max(strip("ip")).alias("ip"))
-    return (
-        pos.groupBy("scope", "server_key")
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("doc_idx").alias("n_docs"),
-            F.count_distinct("doc_idx", "section_idx").alias("n_sections"),
-            F.count_distinct("ip").alias("distinct_ips"),
-        )
-        .where(F.col("occurrences") > 1)
-    )
+    sections = pos.groupBy("scope", "server_key", "doc_idx", "section_idx").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("doc_idx").isNotNull() & F.col("section_idx").isNotNull()
+    docs = sections.groupBy("scope", "server_key", "doc_idx").agg(F.sum("n").alias("n"), F.count_if(known).alias("n_sections"))
+    places = docs.groupBy("scope", "server_key").agg(
+        F.sum("n").alias("occurrences"), F.count("doc_idx").alias("n_docs"), F.sum("n_sections").alias("n_sections"))
+    return _repeated_servers(places, pos, "ip", "distinct_ips")
 
 
 def duplicate_sizing_servers(conformed: DataFrame) -> DataFrame:
     """Keys listed at more than one sheet position of a scope."""
     k = conformed.withColumn("server_key", normalize_key("server_name")).where(F.col("server_key") != "")
     pos = k.groupBy("scope", "server_key", "doc_idx", "row_idx").agg(F.max(strip("sizing")).alias("sizing"))
-    return (
-        pos.groupBy("scope", "server_key")
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct("doc_idx").alias("n_docs"),
-            F.count_distinct("sizing").alias("distinct_sizings"),
-        )
-        .where(F.col("occurrences") > 1)
-    )
+    docs = pos.groupBy("scope", "server_key", "doc_idx").agg(F.count(F.lit(1)).alias("n"))
+    places = docs.groupBy("scope", "server_key").agg(F.sum("n").alias("occurrences"), F.count("doc_idx").alias("n_docs"))
+    return _repeated_servers(places, pos, "sizing", "distinct_sizings")
 
 
 def repeated_export_rows(passport_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
