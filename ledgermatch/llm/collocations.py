@@ -34,6 +34,8 @@ HELD_PHRASES = 400_000
 # A container of more phrases is split by their next word.
 BURST = 4096
 ROWS_AT_ONCE = 50_000
+# Tasks that count phrases, for each core.
+TASKS_PER_CORE = 2
 
 
 class PhraseTrie:
@@ -183,14 +185,12 @@ def _mark_frequent(texts: DataFrame, least: int, default: str, known: int, marks
     return texts.sparkSession.sparkContext.broadcast(table.ravel())
 
 
-def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = LEAST_COUNT, default: str = "und", held: int = HELD_PHRASES) -> DataFrame:
-    """Count all phrases of ``texts`` (language, text) that occur ``least`` times in their language.
+def _phrase_runs(texts: DataFrame, marks: Broadcast, most_words: int, default: str, held: int) -> DataFrame:
+    """What each task counts of the phrases that may be frequent: ``lang``, ``prefix`` (two words), ``rest`` and ``n``.
 
-    Returns ``lang``, ``phrase`` and ``n``, with an empty phrase for the number of all words.
+    Each task sends nearly every frequent phrase. So there are a few tasks for each core,
+    however many partitions the texts have; what a task holds is bounded all the same.
     """
-    marks = None
-    for known in range(MARKED_WORDS):
-        marks = _mark_frequent(texts, least, default, known, marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # In the trie, a phrase starts with the number of its language.
@@ -222,8 +222,21 @@ def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = L
                 yield from runs(held // 2)
         yield from runs(0)
 
+    few = texts.coalesce(TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    return few.mapInArrow(count, "lang string, prefix string, rest string, n bigint")
+
+
+def count_phrases(texts: DataFrame, most_words: int = MOST_WORDS, least: int = LEAST_COUNT, default: str = "und", held: int = HELD_PHRASES) -> DataFrame:
+    """Count all phrases of ``texts`` (language, text) that occur ``least`` times in their language.
+
+    Returns ``lang``, ``phrase`` and ``n``, with an empty phrase for the number of all words.
+    """
+    marks = None
+    for known in range(MARKED_WORDS):
+        marks = _mark_frequent(texts, least, default, known, marks)
+
     # Runs meet by the first two words of their phrases, so all that begins alike is merged in one place.
-    runs = texts.mapInArrow(count, "lang string, prefix string, rest string, n bigint").repartition("lang", "prefix")
+    runs = _phrase_runs(texts, marks, most_words, default, held).repartition("lang", "prefix")
     merged = runs.groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("prefix") == ""))
     return merged.select("lang", F.concat_ws(" ", "prefix", "rest").alias("phrase"), "n")
 

@@ -121,6 +121,19 @@ def test_collocations_of_empty_tables(spark):
     assert collocations.find_collocations(rows).count() == collocations.find_collocations(rows.limit(0)).count() == 0
 
 
+def test_phrases_are_sent_once_a_task_and_not_once_a_partition(spark):
+    texts = spark.range(128).selectExpr("'en' AS lang", "'a b' AS text").repartition(64)
+    marks = None
+    for known in range(collocations.MARKED_WORDS):
+        marks = collocations._mark_frequent(texts, 100, "und", known, marks)
+    runs = collocations._phrase_runs(texts, marks, 5, "und", 1000).collect()
+    sent, total = Counter(r.prefix for r in runs), Counter()
+    for r in runs:
+        total[r.prefix] += r.n
+    assert total == {"": 256, "a": 128, "b": 128, "a b": 128}
+    assert max(sent.values()) <= 2 * spark.sparkContext.defaultParallelism < 64
+
+
 def test_phrase_trie_keeps_counts_when_it_bursts_and_spills():
     trie, expected, got = collocations.PhraseTrie(most=200, burst=5), Counter(), Counter()
     random = np.random.default_rng(1)
