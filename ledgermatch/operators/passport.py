@@ -41,7 +41,8 @@ def block_carry(rows: DataFrame, columns=("component", "role"), keys=SEC, order:
     the greatest (order, value) pair of a block is the same either way, so the
     aggregation combines copies on the map side instead of waiting for the positions.
     Only blocks that receive a value are returned; a table of one block per section
-    (the common case) gives no rows at all.
+    (the common case) gives no rows at all. The statistics in its files usually tell so
+    without reading a row, and the plan then leaves out the aggregation and its join.
     """
     keys = list(keys)
     blk = F.floor(F.col(order) / F.lit(block_rows)).alias("_fill_block")
@@ -53,6 +54,9 @@ def block_carry(rows: DataFrame, columns=("component", "role"), keys=SEC, order:
         .select(*keys, "_fill_block",
                 *[F.last(F.col(f"_last_{c}")["v"], ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns])
     )
+    beyond_first = (F.col(order) < 0) | (F.col(order) >= block_rows) | F.col(order).isNull()
+    if rows.where(beyond_first).isEmpty():
+        return carried.where(F.lit(False))
     return carried.where(F.coalesce(*[F.col(f"_in_{c}") for c in columns]).isNotNull())
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgermatch.operators import passport as P
 from ledgermatch.operators import reconcile as R
 from ledgermatch.operators import sizing as S
+from ledgermatch.session import materialize, scratch_scope
 from ledgermatch.sources import pages as PG
 from ledgermatch.streaming import upserts as U
 
@@ -110,7 +111,8 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
             U.merge_passport_batch(spark, prows, f"{out}/passport")
         if not srows.isEmpty():
             U.merge_sizing_batch(spark, srows, f"{out}/sizing")
-        scopes = batch.select("scope").distinct()
+        # Written first, so that Spark knows how small it is and needn't shuffle the inventories to join it.
+        scopes = materialize(batch.select("scope").distinct(), "touched_scopes")
         passport = U.read_inventory(spark, f"{out}/passport/inventory", U.PASSPORT_COLUMNS).join(scopes, "scope", "left_semi")
         sizing = U.read_inventory(spark, f"{out}/sizing", U.SIZING_COLUMNS).join(scopes, "scope", "left_semi")
         others = read_report(spark, out).join(scopes, "scope", "left_anti")
@@ -118,7 +120,8 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
 
     def per_batch(batch: DataFrame, batch_id: int):
         batch.persist()
-        run_batch(batch)
+        with scratch_scope(spark, "reconcile_batch"):
+            run_batch(batch)
         batch.unpersist()
 
     return _run(both.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger_once)

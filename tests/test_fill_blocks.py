@@ -43,3 +43,18 @@ def test_copies_and_blanks_across_blocks(spark):
         got = sorted((r.row_id, r.component, r.role) for r in P.fill_down_labels(rows, block_rows).collect())
         assert got == [(1, "A", "r1"), (2, "A", "r1"), (3, "B", "r1"), (4, "B", "r1"), (5, "B", "r2"),
                        (6, "B", "r2"), (7, "", "")], block_rows
+
+
+def test_short_sections_are_read_once(spark, data_root):
+    """Nothing is carried between blocks where each section fits one, so the table isn't read again for it."""
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "passport_rows.parquet"))
+    scans = [P.filled_positions(rows, n)._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for n in (4096, 2)]
+    assert scans == [1, 2]
+
+
+def test_rows_without_a_position_carry_labels(spark):
+    # Made-up rows: one has no position and comes before all others, one stands before the first block.
+    rows = spark.createDataFrame([("s", 0, 0, None, "A", "r"), ("s", 0, 0, 1, "", ""), ("s", 0, 1, -1, "B", ""), ("s", 0, 1, 1, "", "")],
+                                 "scope string, doc_idx int, section_idx int, row_idx int, component string, role string")
+    got = {(r.section_idx, r.row_idx): (r.component, r.role) for r in P.fill_down(rows).collect()}
+    assert got == {(0, None): ("A", "r"), (0, 1): ("A", "r"), (1, -1): ("B", ""), (1, 1): ("B", "")}

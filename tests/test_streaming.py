@@ -63,6 +63,21 @@ def test_report_stream_writes_few_files_for_many_scopes(spark):
     assert len(report.inputFiles()) < 50
 
 
+def test_report_stream_leaves_inventories_in_their_buckets(spark, data_root, tmp_path, monkeypatch):
+    """Finding the scopes that a batch touches needs one look at it, and shuffles neither inventory."""
+    plans, publish = [], U.publish
+
+    def noting(df, folder, **options):
+        if folder.endswith("/report"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        publish(df, folder, **options)
+
+    monkeypatch.setattr(U, "publish", noting)
+    d = f"{data_root}/sf0.001"
+    ST.reconcile_scopes(spark, f"{d}/{{passport_rows}}.parquet", f"{d}/{{sheet_rows}}.parquet", f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+    assert len(plans) == 1 and "InMemoryTableScan" not in plans[0] and "Exchange hashpartitioning" not in plans[0]
+
+
 def test_sheet_stream_exactly_once(spark, data_root):
     d = f"{data_root}/odd"
     rows = read_table(spark, d, "sheet_rows")
