@@ -7,12 +7,14 @@ line, so a workbook of any length needs little memory. Files are written through
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 import zipfile
 from collections.abc import Iterator
 from itertools import groupby
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -30,13 +32,16 @@ BOLD = "bold"
 # Styles of cells, by their position in the style sheet.
 STYLES = (None, BOLD, *dict.fromkeys((MISMATCH_COLOR, MISSING_IN_PASSPORT_COLOR, MISSING_IN_SIZING_COLOR)))
 WIDTHS, TITLE, HEADER, SERVER = range(4)
+STYLE_NUMBERS = {style: number for number, style in enumerate(STYLES)}
 LINES_AT_ONCE = 5_000
+BYTES_AT_ONCE = 64 * 1024
 # XML needs at most so many bytes for a byte of text, and for the markup of a line.
 TEXT_BYTES, LINE_BYTES = 7, 500
 
 _M = "{%s}" % MAIN_NS
 # What XML can't hold or would change, and texts that look like an escaped character.
 _UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_MARKUP = re.compile(f"[&<>]|{_UNSAFE.pattern}")
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
@@ -102,7 +107,10 @@ def read_comparison_workbooks(spark: SparkSession, path: str) -> DataFrame:
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for at in range(0, batch.num_rows, LINES_AT_ONCE):
-            yield from batch.slice(at, LINES_AT_ONCE).to_pylist()
+            # Lists of texts become Python objects much faster by way of NumPy than with to_pylist().
+            part = batch.slice(at, LINES_AT_ONCE)
+            columns = (column.to_numpy(zero_copy_only=False) for column in part.columns)
+            yield from (dict(zip(part.schema.names, row, strict=True)) for row in zip(*columns, strict=True))
 
 
 def _book_writer(address: str):
@@ -123,7 +131,7 @@ def _write_book(book: zipfile.ZipFile, lines: Iterator[dict]) -> None:
     for part, xml in _fixed_parts().items():
         book.writestr(part, xml)
     *widths, size = next(lines)["cells"]
-    with book.open(SHEET, "w", force_zip64=int(size) >= 2**31) as sheet:
+    with io.BufferedWriter(book.open(SHEET, "w", force_zip64=int(size) >= 2**31), BYTES_AT_ONCE) as sheet:
         columns = "".join(f'<col min="{i}" max="{i}" width="{w}" customWidth="1"/>' for i, w in enumerate(widths, 1))
         sheet.write(f'<worksheet xmlns="{MAIN_NS}"><cols>{columns}</cols><sheetData>'.encode())
         number = 0
@@ -134,11 +142,16 @@ def _write_book(book: zipfile.ZipFile, lines: Iterator[dict]) -> None:
         sheet.write(b"</sheetData></worksheet>")
 
 
+def _xml_text(text: str) -> str:
+    if not _MARKUP.search(text):
+        return text
+    return escape(_UNSAFE.sub(lambda m: f"_x{ord(m[0]):04X}_", text))
+
+
 def _row_xml(number: int, cells: list[str], styles: list[str | None]) -> str:
-    texts = (escape(_UNSAFE.sub(lambda m: f"_x{ord(m[0]):04X}_", cell)) for cell in cells)
     inner = "".join(
-        f'<c r="{chr(65 + i)}{number}" s="{STYLES.index(style)}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-        for i, (text, style) in enumerate(zip(texts, styles, strict=True)))
+        f'<c r="{chr(65 + i)}{number}" s="{STYLE_NUMBERS[style]}" t="inlineStr"><is><t xml:space="preserve">{_xml_text(text)}</t></is></c>'
+        for i, (text, style) in enumerate(zip(cells, styles, strict=True)))
     return f'<row r="{number}">{inner}</row>'
 
 
@@ -188,12 +201,28 @@ def _read_lines(parts: zipfile.ZipFile) -> Iterator[tuple[int, list[str], list[s
     colours = [fill.find(f"{_M}patternFill/{_M}fgColor") for fill in look.find(_M + "fills")]
     fills = [colours[int(form.get("fillId"))] for form in look.find(_M + "cellXfs")]
     fills = [None if colour is None else colour.get("rgb")[2:] for colour in fills]
+    lines: list[tuple[int, list[str], list[str | None]]] = []
+
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        if tag == "row":
+            lines.append((int(attributes["r"]), [], []))
+        elif tag == "c":
+            lines[-1][1].append("")
+            lines[-1][2].append(fills[int(attributes["s"])])
+
+    def add_text(text: str) -> None:
+        lines[-1][1][-1] += text
+
+    parser = expat.ParserCreate()
+    parser.buffer_text, parser.StartElementHandler, parser.CharacterDataHandler = True, start, add_text
     with parts.open(SHEET) as sheet:
-        events = ET.iterparse(sheet, ("start", "end"))
-        for event, element in events:
-            if event == "start" and element.tag == _M + "sheetData":
-                rows = element
-            elif event == "end" and element.tag == _M + "row":
-                texts = [_ESCAPED.sub(lambda m: chr(int(m[1], 16)), cell.findtext(f"{_M}is/{_M}t")) for cell in element]
-                yield int(element.get("r")), texts, [fills[int(cell.get("s"))] for cell in element]
-                rows.clear()
+        ended = False
+        while not ended:
+            block = sheet.read(BYTES_AT_ONCE)
+            ended = not block
+            parser.Parse(block, ended)
+            # The last line may go on in the next block.
+            whole = len(lines) if ended else max(len(lines) - 1, 0)
+            for number, texts, colours in lines[:whole]:
+                yield number, [_ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) for text in texts], colours
+            del lines[:whole]

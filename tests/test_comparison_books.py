@@ -7,6 +7,7 @@ import zipfile
 from ledgermatch.operators.reconcile import REPORT_COLUMNS
 from ledgermatch.plans import document_queries as D
 from ledgermatch.profile import REPORT_BLOCK_TITLES, REPORT_COLUMN_LABELS
+from ledgermatch.sources import comparison_books as CB
 from ledgermatch.sources.comparison_books import read_comparison_workbooks, write_comparison_workbooks
 from ledgermatch.sources.workbookdecode import decode_workbook
 from tests.test_files_and_sinks import HARD_VALUES
@@ -81,3 +82,25 @@ def test_workbooks_open_elsewhere(spark, tmp_path):
     assert [int(w) for w in re.findall(r'width="(\d+)"', sheet)] == [len(rows[0][1]) + 2, *(len(h) + 2 for h in HEADER[1:])]
     bold = int(re.search(r'<c r="A1" s="(\d+)"', sheet)[1])
     assert 'fontId="1"' in re.findall(r"<xf [^>]*>", styles.split("<cellXfs")[1])[bold]
+
+
+def test_long_sheets_are_written_and_read_in_blocks(tmp_path):
+    """Lines go to the file many at a time, and those that end in a later block than they begin are read whole."""
+    written = []
+
+    class Noting(zipfile.ZipFile):
+        def open(self, name, mode="r", **options):
+            part = super().open(name, mode, **options)
+            if mode == "w":
+                write = part.write
+                part.write = lambda data: written.append(len(data)) or write(data)
+            return part
+
+    texts = [["", "я&<" * (i % 90), "\r_x0041_", "a\nb", f"{i}", "😀"] for i in range(3000)]
+    lines = [{"block": 0, "kind": CB.WIDTHS, "cells": ["9"] * 6 + ["1"], "styles": None}]
+    lines += [{"block": 0, "kind": CB.SERVER, "cells": cells, "styles": [None, PINK, None, BLUE, None, None]} for cells in texts]
+    with Noting(tmp_path / "book.xlsx", "w") as book:
+        CB._write_book(book, iter(lines))
+    assert len(written) < len(lines) / 10
+    with zipfile.ZipFile(tmp_path / "book.xlsx") as parts:
+        assert list(CB._read_lines(parts)) == [(i, cells, [None, PINK, None, BLUE, None, None]) for i, cells in enumerate(texts, 1)]
