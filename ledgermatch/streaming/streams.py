@@ -108,7 +108,7 @@ def reconcile_scopes(spark: SparkSession, passport_source: str, sheet_source: st
         prows = batch.where(F.col("kind") == "passport").select(*PASSPORT_ROW_COLUMNS)
         srows = batch.where(F.col("kind") == "sheet").select(*SHEET_ROW_COLUMNS)
         if not prows.isEmpty():
-            U.merge_passport_batch(spark, prows, f"{out}/passport")
+            U.merge_passport_batch(spark, prows, f"{out}/passport", documents=prows)
         if not srows.isEmpty():
             U.merge_sizing_batch(spark, srows, f"{out}/sizing")
         # Written first, so that Spark knows how small it is and needn't shuffle the inventories to join it.

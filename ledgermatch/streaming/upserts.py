upsert_passport_inventory: merges read only batches that share documents

Symptom: Every merge searched the whole input a second time for the documents of its batch, and read the positions of all earlier batches, though documents rarely arrive in parts. The work of a merge grew with the table's history.
Evidence: On the smallest input (sf0.01, eight merges) 368,895 rows were read in 150 stages, for 14,047 passport rows.
Fix: Each batch's positions have a folder of their own, and a small list tells which documents are in which batch. A merge reads its own batch and those that hold other parts of its documents. Tables in the older layout go on working.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1557 -> 1164 s, shuffle 7.52 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 237 -> 179 MB; at 6 GB of input CPU 5904 -> 4967 s, shuffle 44.25 -> 43.46 GB, spill 0.29 -> 0.00 GB, read 29.10 -> 20.11 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 1049 -> 839 MB; with hot keys, at 1 GB of input CPU 1263 -> 1031 s, shuffle 4.88 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.93 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -10,8 +10,9 @@ at a time.
   ``max_by(old winner ∪ batch winners)`` per key.
 * Passport winners depend on fill down and group order across a whole section, which
   a batch may hold only part of. The table therefore also keeps the raw positions of all
-  batches, to which a merge only ever adds. Winners are computed again for the documents
-  that the batch touches; those from other documents stay as they are.
+  batches, each batch in a folder of its own, and a list of the documents in each. Winners
+  are computed again for the documents that the batch touches, from the batches that hold
+  parts of them; those from other documents stay as they are.
 
 Replaying a batch leaves the winners as they were.
 
@@ -48,6 +49,11 @@ COPY_NAME = re.compile(r"copy-(\d{9})-[0-9a-f]{32}(?:-buckets-(\d+))?")
 _own_copies: dict[str, list[str]] = {}
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _complete_copies(spark: SparkSession, folder: str) -> list[str]:
     """Names of the complete copies in a folder, oldest first."""
     jvm = spark.sparkContext._jvm
@@ -122,18 +128,35 @@ def merge_sizing_batch(spark: SparkSession, sheet_rows: DataFrame, folder: str)
     publish(_merged(old, new, ["doc_idx", "row_idx"], SIZING_COLUMNS), folder)
 
 
-def merge_passport_batch(spark: SparkSession, passport_rows: DataFrame, folder: str) -> None:
+def _batches_with(spark: SparkSession, documents: DataFrame, batch: str, folder: str) -> list[str]:
+    """Note that ``batch`` holds these ``documents``; the folders of all batches that hold any of them."""
+    listed, all_positions = f"{folder}/documents", f"{folder}/positions"
+    found = documents.withColumn("batch", F.lit(batch))
+    if not _exists(spark, f"{listed}/_SUCCESS") and _exists(spark, all_positions):
+        # Tables used to keep the positions of all batches in one folder, which now counts as one batch.
+        earlier = spark.read.schema(_columns_schema(POSITION_COLUMNS)).parquet(all_positions)
+        found = found.unionByName(earlier.select(*DOCUMENT).distinct().withColumn("batch", F.lit("positions")))
+    found.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(listed)
+    known = spark.read.schema(_columns_schema((*DOCUMENT, "batch"))).parquet(listed)
+    return [f"{folder}/{r.batch}" for r in known.join(documents, DOCUMENT, "left_semi").select("batch").distinct().collect()]
+
+
+def merge_passport_batch(spark: SparkSession, passport_rows: DataFrame, folder: str, documents: DataFrame | None = None) -> None:
     """Merge one batch of exported passport rows into the keyed passport inventory in ``folder``/inventory.
 
     The batch's positions go to a folder of their own first. Should the merge stop after
-    that, they are there twice once it is repeated, which makes no difference.
+    that, they are there twice once it is repeated, which makes no difference. The batch's
+    documents are looked up in what was written, or in the rows of ``documents`` where a
+    caller holds them in memory.
     """
-    positions, inventory = f"{folder}/positions", f"{folder}/inventory"
+    batch, inventory = f"batches/{uuid.uuid4().hex}", f"{folder}/inventory"
+    schema = _columns_schema(POSITION_COLUMNS)
     with scratch_scope(spark, "merge_passport_batch"):
-        P.positions(passport_rows).select(*POSITION_COLUMNS).write.mode("append").parquet(positions)
+        P.positions(passport_rows).select(*POSITION_COLUMNS).write.parquet(f"{folder}/{batch}")
+        documents = spark.read.schema(schema).parquet(f"{folder}/{batch}") if documents is None else documents
         # Written first, so that Spark knows how small it is and needn't shuffle all positions to join them.
-        touched = materialize(passport_rows.select(*DOCUMENT).distinct(), "touched_documents")
-        known = spark.read.schema(_columns_schema(POSITION_COLUMNS)).parquet(positions)
+        touched = materialize(documents.select(*DOCUMENT).distinct(), "touched_documents")
+        known = spark.read.schema(schema).parquet(*{f"{folder}/{batch}", *_batches_with(spark, touched, batch, folder)})
         new = P.dedup_passport(known.join(touched, DOCUMENT, "left_semi")).select(*PASSPORT_COLUMNS)
         # Copies don't hold this column, so it is null in old records: of a document's records, the new one replaces the old one.
         old = read_inventory(spark, inventory, (*PASSPORT_COLUMNS, "is_new"))

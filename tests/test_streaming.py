@@ -115,6 +115,24 @@ def test_upserts_any_order_with_replay(spark, data_root):
         assert same(U.read_inventory(spark, path, cols), expected.select(*cols))
 
 
+def test_merges_read_only_batches_that_share_documents(spark, data_root, tmp_path, monkeypatch):
+    """Earlier positions are read only for documents that arrive in parts, those of a table in the older layout included."""
+    rows = read_table(spark, f"{data_root}/sf0.001", "passport_rows")
+    read, dedup = [], P.dedup_passport
+    monkeypatch.setattr(P, "dedup_passport", lambda known: read.append(len({f.rsplit("/", 2)[1] for f in known.inputFiles() if "touched_documents" not in f})) or dedup(known))
+    half, even = F.pmod(F.xxhash64("row_id"), F.lit(2)) == 0, F.col("doc_idx") % 2 == 0
+    for batch in (even & half, ~even, even & ~half):
+        U.merge_passport_batch(spark, rows.where(batch), f"{tmp_path}/new")
+    assert read == [1, 1, 2]
+
+    P.positions(rows.where(half)).select(*U.POSITION_COLUMNS).write.parquet(f"{tmp_path}/old/positions")
+    for batch in (even & ~half, ~even & ~half):
+        U.merge_passport_batch(spark, rows.where(batch), f"{tmp_path}/old")
+    assert read[3:] == [2, 2]
+    for table in ("new", "old"):
+        assert same(U.read_inventory(spark, f"{tmp_path}/{table}/inventory", U.PASSPORT_COLUMNS), dedup(rows).select(*U.PASSPORT_COLUMNS))
+
+
 def test_merges_leave_old_records_where_they_are(spark, data_root, tmp_path, monkeypatch):
     """Nothing is shuffled after the new records have joined the old ones."""
     d = f"{data_root}/sf0.001"
